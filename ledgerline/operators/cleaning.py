@@ -63,11 +63,13 @@ def repaired_ship_date(order_date: Column, ship_date: Column) -> Column:
             .otherwise(ship_date)
 
 
-def clean_orders(landed: DataFrame) -> DataFrame:
+def clean_orders(landed: DataFrame, keep_landing: bool = False) -> DataFrame:
     """One row per order id: absolute totals, 'UNKNOWN' for a missing rep,
     typed dates, repaired ship dates and processing days.  Cancelled orders
-    stay; ids, status and payment method pass through untouched."""
+    stay; ids, status and payment method pass through untouched.  With
+    ``keep_landing`` the kept row's landing time stays as ``landed_at``."""
     kept = keep_first(landed, "order_id")
+    extra = [F.col("ingested_at").alias("landed_at")] if keep_landing else []
     ordered = parse_iso_date("order_date")
     shipped = repaired_ship_date(ordered, parse_iso_date("ship_date"))
     return (kept
@@ -75,20 +77,22 @@ def clean_orders(landed: DataFrame) -> DataFrame:
                     F.coalesce("employee_id", F.lit(UNKNOWN_EMPLOYEE)).alias("employee_id"),
                     ordered.alias("order_date"), shipped.alias("ship_date"),
                     "order_status", "payment_method",
-                    F.abs(F.col("order_total").cast(MONEY)).alias("order_total"))
+                    F.abs(F.col("order_total").cast(MONEY)).alias("order_total"), *extra)
             .withColumn("processing_days", F.datediff("ship_date", "order_date")))
 
 
-def clean_order_lines(landed: DataFrame) -> DataFrame:
+def clean_order_lines(landed: DataFrame, keep_landing: bool = False) -> DataFrame:
     """One row per line id with a positive quantity and a line total
     recomputed from quantity, price and discount (the landed total is
-    ignored).  Order and product ids pass through even when unmatched."""
+    ignored).  Order and product ids pass through even when unmatched.
+    With ``keep_landing`` the kept row's landing time stays as ``landed_at``."""
     kept = keep_first(landed, "order_item_id")
+    extra = [F.col("ingested_at").alias("landed_at")] if keep_landing else []
     return (kept
             .select("order_item_id", "order_id", "product_id",
                     F.abs("quantity").cast("int").alias("quantity"),
                     F.col("unit_price").cast(PRICE).alias("unit_price"),
-                    F.col("discount_pct").cast(FRACTION).alias("discount_pct"))
+                    F.col("discount_pct").cast(FRACTION).alias("discount_pct"), *extra)
             .withColumn("line_total", line_total()))
 
 
