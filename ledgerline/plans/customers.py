@@ -11,6 +11,7 @@ from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.ranking import global_positions, share_of_total
 from ledgerline.operators.sales import live_orders, order_sales
 from ledgerline.plans.common import on_clean_tables
+from ledgerline.session import work_dir
 
 
 def customer_lifetime_summary(t: CleanTables) -> DataFrame:
@@ -46,6 +47,9 @@ def customer_rfm_scores(t: CleanTables) -> DataFrame:
                    F.sum("revenue").alias("rev"))
               .select("customer_id", F.datediff(latest, "last").cast("int").alias("recency_days"),
                       "frequency", "rev"))
+    # Materialise the per-customer rows once; the three rankings read them.
+    work_dir(buyers.sparkSession)
+    buyers = buyers.checkpoint(eager=True)
     n = buyers.agg(F.count("*")).scalar()
     cid = F.col("customer_id").asc()
     r = global_positions(buyers, [F.col("recency_days").desc(), cid], "_pr")

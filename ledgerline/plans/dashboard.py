@@ -36,15 +36,13 @@ def _slice_orders(t: CleanTables) -> DataFrame:
 
 
 def _slice_grid(t: CleanTables) -> DataFrame:
-    """Every slice: each year of live orders and NULL (all years), crossed
-    with 'Wholesale', 'Retail' and NULL (all types).  Both sides are small
-    (years x 3)."""
+    """Every slice: each year of live orders and NULL (all years), each with
+    'Wholesale', 'Retail' and NULL (all types), by exploding the type list."""
     years = (live_orders(t.orders).select(F.year("order_date").cast("int").alias("year"))
              .distinct().unionByName(t.orders.sparkSession.range(1).select(
                  F.lit(None).cast("int").alias("year"))))
-    types = t.orders.sparkSession.createDataFrame(
-        [(v,) for v in (*SLICE_TYPES, None)], "customer_type string")
-    return years.crossJoin(F.broadcast(types))
+    types = F.array(*[F.lit(v) for v in SLICE_TYPES], F.lit(None).cast("string"))
+    return years.select("year", F.explode(types).alias("customer_type"))
 
 
 def _sliced(df: DataFrame, extra: list[str], measures) -> DataFrame:

@@ -47,12 +47,13 @@ def _run(stream: DataFrame, root: str, handler) -> None:
     query.awaitTermination()
 
 
-def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_order_lines(spark: SparkSession, data_dir: str, state_dir: str | None = None
+                             ) -> DataFrame:
     """Clean order lines as landing files arrive.  Rows missing their line id
     or quantity go to a quarantine folder; the others are merged by line id
     (earliest landed row wins) and the clean line table is derived from the
     stored rows."""
-    root = stream_root(spark, "clean_order_lines", data_dir)
+    root = state_dir or stream_root(spark, "clean_order_lines", data_dir)
     kept = KeptRows(spark, f"{root}/kept", "order_item_id", LANDED["order_lines"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -67,11 +68,12 @@ def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_order_lines(kept.read())
 
 
-def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None
+                           ) -> DataFrame:
     """Merge landed customer records by id as they arrive; the clean table
     is derived from the stored rows, so imputed terms always use the median
     over all kept wholesale rows."""
-    root = stream_root(spark, "customer_upsert", data_dir)
+    root = state_dir or stream_root(spark, "customer_upsert", data_dir)
     kept = KeptRows(spark, f"{root}/kept", "customer_id", LANDED["customers"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -81,12 +83,13 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_customers(kept.read())
 
 
-def stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_status_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None
+                               ) -> DataFrame:
     """Running count of orders per status, each order counted once with the
     status of its earliest landed row.  Batches merge headers by order id;
     the counts are taken over the stored rows, so a batch replayed after a
     failure can neither double nor lose a count."""
-    root = stream_root(spark, "order_status_counts", data_dir)
+    root = state_dir or stream_root(spark, "order_status_counts", data_dir)
     kept = KeptRows(spark, f"{root}/kept", "order_id", LANDED["order_headers"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -98,12 +101,13 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("order_count").desc(), F.col("order_status").asc_nulls_last()))
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, data_dir: str, state_dir: str | None = None
+                           ) -> DataFrame:
     """Monthly live revenue and orders kept current as headers and lines
     stream in, in either order.  Each batch merges its rows, finds the months
     it touches and rewrites just those months' totals from the stored rows;
     the result holds the latest totals per month."""
-    root = stream_root(spark, "monthly_revenue", data_dir)
+    root = state_dir or stream_root(spark, "monthly_revenue", data_dir)
     headers = KeptRows(spark, f"{root}/headers", "order_id", LANDED["order_headers"])
     lines = KeptRows(spark, f"{root}/lines", "order_item_id", LANDED["order_lines"])
     h_cols, l_cols = LANDED["order_headers"].fieldNames(), LANDED["order_lines"].fieldNames()

@@ -106,14 +106,16 @@ class IncrementalRefresh:
                              ("order_items", t.order_items))])
 
 
-def incremental_refresh_resume(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
+def incremental_refresh_resume(spark: SparkSession, data_dir: str, runs: int = 4,
+                               state_dir: str | None = None) -> DataFrame:
     """Bring the incremental clean tables and fact up to date with every
     landed file, in about ``runs`` runs, resuming earlier progress; return
     the clean row counts."""
     from ledgerline.streaming.jobs import stream_root
 
     landed = LandedTables.read(spark, data_dir)
-    job = IncrementalRefresh(spark, landed, stream_root(spark, "incremental_refresh", data_dir))
+    root = state_dir or stream_root(spark, "incremental_refresh", data_dir)
+    job = IncrementalRefresh(spark, landed, root)
     pending = job.pending_files().count()
     if pending:
         job.refresh(max(1, math.ceil(pending / runs)))
