@@ -23,10 +23,19 @@ SHIP_REPAIR_DAYS = 2
 UNKNOWN_EMPLOYEE = "UNKNOWN"
 
 
-def keep_first(df: DataFrame, keys, order_by=LANDING_ORDER) -> DataFrame:
-    """One row per ``keys``: the first by ``order_by`` (exact copies collapse)."""
+def keep_first(df: DataFrame, keys, order_by=LANDING_ORDER, hash_prefix: bool = True
+               ) -> DataFrame:
+    """One row per ``keys``: the first by ``order_by`` (exact copies collapse).
+
+    With ``hash_prefix`` the window is also partitioned by a 64-bit hash of
+    the keys.  The groups are the same, but the sort then starts with a
+    well-spread number instead of ids that share long prefixes, which keeps
+    Spark's prefix sort effective.  Turn it off when a later join on the
+    keys should reuse this step's partitioning.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    w = Window.partitionBy(*keys).orderBy(*order_by)
+    parts = [F.xxhash64(*keys), *keys] if hash_prefix else keys
+    w = Window.partitionBy(*parts).orderBy(*order_by)
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
@@ -68,7 +77,9 @@ def clean_orders(landed: DataFrame, keep_landing: bool = False) -> DataFrame:
     typed dates, repaired ship dates and processing days.  Cancelled orders
     stay; ids, status and payment method pass through untouched.  With
     ``keep_landing`` the kept row's landing time stays as ``landed_at``."""
-    kept = keep_first(landed, "order_id")
+    # Plain order_id partitioning: the join of orders to per-order line
+    # totals reuses it instead of shuffling orders again.
+    kept = keep_first(landed, "order_id", hash_prefix=False)
     extra = [F.col("ingested_at").alias("landed_at")] if keep_landing else []
     ordered = parse_iso_date("order_date")
     shipped = repaired_ship_date(ordered, parse_iso_date("ship_date"))

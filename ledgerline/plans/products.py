@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import money, order_month, ratio
 from ledgerline.functions.pricing import line_profit
-from ledgerline.operators.baskets import baskets, frequent_sets
+from ledgerline.operators.baskets import baskets, frequent_sets, pair_counts
 from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.sales import live_lines, order_sales
 from ledgerline.plans.business import growth_pct
@@ -71,16 +71,15 @@ def rep_monthly_performance(t: CleanTables) -> DataFrame:
 
 def product_pairs(t: CleanTables, min_support: float = 0.005) -> DataFrame:
     """Ordered product pairs bought together in at least ``min_support`` of
-    live orders with lines, with support and confidence."""
-    sets, n = frequent_sets(baskets(t), min_support)
-    singles = sets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("product_a"), F.col("freq").alias("orders_a"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("x"), F.col("items")[1].alias("y"), F.col("freq").alias("together"))
-    both = (pairs.select(F.col("x").alias("product_a"), F.col("y").alias("product_b"), "together")
-            .unionByName(pairs.select(F.col("y").alias("product_a"),
-                                      F.col("x").alias("product_b"), "together")))
-    j = both.join(singles, "product_a")
+    live orders with lines, with support and confidence.  Pairs are counted
+    exactly from per-task co-occurrence matrices over the frequent products."""
+    pairs, singles, n = pair_counts(baskets(t), min_support)
+    both = (pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
+                         "together")
+            .unionByName(pairs.select(F.col("item_b").alias("product_a"),
+                                      F.col("item_a").alias("product_b"), "together")))
+    j = both.join(singles.select(F.col("item").alias("product_a"),
+                                 F.col("orders").alias("orders_a")), "product_a")
     return (j.select("product_a", "product_b", "together", "orders_a",
                      ratio("together", n, 2, 100, 10).alias("support_pct"),
                      ratio("together", "orders_a", 2, 100, 10).alias("confidence_pct"))
