@@ -1,0 +1,96 @@
+"""Landing defects with exact, seeded counts, for testing the cleaning jobs.
+
+Rows are picked with ``sample_exact`` (a hash of seed and key), so a
+defect hits the same rows however the data is partitioned.  Each injector
+returns the table with the defect applied; picked keys are marked by a
+semi-join against the (small) sample.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.operators.sampling import sample_exact
+from ledgerline.schemas import LANDED
+
+# Rows of a batch land this long after the batch start, one second apart.
+LANDING_STEP_SECONDS = 1
+
+
+def _picked(df: DataFrame, key: str, n: int, seed: int, where: Column | None = None) -> DataFrame:
+    pool = df if where is None else df.where(where)
+    keys = sample_exact(pool.select(key).distinct(), key, n, seed).withColumn("_picked", F.lit(True))
+    return df.join(F.broadcast(keys) if n <= 100_000 else keys, key, "left") \
+             .withColumn("_picked", F.coalesce("_picked", F.lit(False)))
+
+
+def inject_duplicates(df: DataFrame, key: str, n: int, seed: int,
+                      later_by_days: int = 1) -> DataFrame:
+    """Append exact copies of n rows; a copy lands ``later_by_days`` later."""
+    copies = _picked(df, key, n, seed).where("_picked").drop("_picked")
+    if "ingested_at" in df.columns:
+        copies = copies.withColumn("ingested_at", F.col("ingested_at") + F.expr(
+            f"INTERVAL {later_by_days} DAYS"))
+    return df.unionByName(copies)
+
+
+def _apply(df: DataFrame, key: str, n: int, seed: int, col: str, value: Column,
+           where: Column | None = None) -> DataFrame:
+    p = _picked(df, key, n, seed, where)
+    return p.withColumn(col, F.when(F.col("_picked"), value).otherwise(F.col(col))) \
+            .drop("_picked").select(*df.columns)
+
+
+def inject_upper(df: DataFrame, key: str, col: str, n: int, seed: int) -> DataFrame:
+    """Upper-case ``col`` on n rows."""
+    return _apply(df, key, n, seed, col, F.upper(col))
+
+
+def inject_padding(df: DataFrame, key: str, col: str, n: int, seed: int) -> DataFrame:
+    """Pad ``col`` with one leading and two trailing spaces on n rows."""
+    return _apply(df, key, n, seed, col, F.concat(F.lit(" "), F.col(col), F.lit("  ")))
+
+
+def inject_nulls(df: DataFrame, key: str, col: str, n: int, seed: int,
+                 where: Column | None = None) -> DataFrame:
+    """Blank ``col`` on n rows (among those matching ``where``)."""
+    return _apply(df, key, n, seed, col, F.lit(None).cast(df.schema[col].dataType), where)
+
+
+def inject_sign_flips(df: DataFrame, key: str, col: str, n: int, seed: int,
+                      where: Column | None = None) -> DataFrame:
+    """Negate ``col`` on n rows (among those matching ``where``)."""
+    return _apply(df, key, n, seed, col, -F.col(col), where)
+
+
+def inject_bad_ship_dates(orders: DataFrame, n: int, seed: int) -> DataFrame:
+    """Set the ship date equal to the order date on n orders."""
+    return _apply(orders, "order_id", n, seed, "ship_date", F.col("order_date"))
+
+
+def to_landed(df: DataFrame, table: str, batch: str, landed_from: datetime) -> DataFrame:
+    """Shape clean-typed rows as a landed export: text dates, floating-point
+    money, and landing metadata (one file per batch, rows one second apart
+    in key order)."""
+    schema = LANDED[table]
+    key = schema.fieldNames()[0]
+    # Line numbers follow key order; global_positions avoids a single-task window.
+    from ledgerline.operators.ranking import global_positions
+    ordered = global_positions(df, [F.col(key).asc()], "_pos").withColumn(
+        "line_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
+    cols = []
+    for field in schema.fields:
+        if field.name == "source_file":
+            cols.append(F.lit(f"landing/{table}/{batch}.csv").alias("source_file"))
+        elif field.name == "line_no":
+            cols.append(F.col("line_no"))
+        elif field.name == "ingested_at":
+            cols.append((F.lit(landed_from).cast("timestamp_ntz")
+                         + F.make_dt_interval(secs=F.col("line_no") * LANDING_STEP_SECONDS))
+                        .alias("ingested_at"))
+        else:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+    return ordered.select(*cols)

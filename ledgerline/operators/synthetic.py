@@ -1,0 +1,291 @@
+"""Synthetic sales data at any scale, as Spark jobs.
+
+Every random draw is a hash of (seed, row key, purpose), so the output does
+not depend on partitioning or on the number of executors, and a row can be
+regenerated alone.  The generators follow the distributions of the
+supplier's order data, not its exact rows.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ledgerline.functions import line_total
+from ledgerline.schemas import FRACTION, MONEY, PRICE
+
+# Generation rules of the supplier's data, in the order the generator uses them.
+# Order dates: 2024-01-01 up to (not including) 2025-12-31.
+ORDER_START, ORDER_END = date(2024, 1, 1), date(2025, 12, 31)
+# Seasonal weight by month: April-June and September 1.4, October-November 1.3, else 1.0.
+SEASONAL_WEIGHTS = {4: 1.4, 5: 1.4, 6: 1.4, 9: 1.4, 10: 1.3, 11: 1.3}
+# Order status probabilities.
+STATUS_MIX = [("Delivered", 0.85), ("Cancelled", 0.06), ("Returned", 0.09)]
+# Payment method probabilities for wholesale and retail buyers.
+PAYMENT_METHODS = ["Bank Transfer", "Credit Terms", "UPI", "Cash", "Cheque"]
+WHOLESALE_PAYMENT_MIX = [0.35, 0.25, 0.20, 0.10, 0.10]
+RETAIL_PAYMENT_MIX = [0.05, 0.00, 0.55, 0.35, 0.05]
+# Lines per order and units per line (inclusive ranges) by buyer type.
+WHOLESALE_LINES, RETAIL_LINES = (3, 8), (1, 3)
+WHOLESALE_UNITS, RETAIL_UNITS = (20, 199), (1, 24)
+# Discounts: wholesale lines over 100 units get 0-10 %; other lines get 0-5 %
+# one time in five; fractions have three places.
+BULK_UNITS, BULK_DISCOUNT, SMALL_DISCOUNT, SMALL_DISCOUNT_RATE = 100, 0.10, 0.05, 0.2
+# Days from order to shipment (inclusive).
+SHIP_DELAY = (1, 5)
+# Base unit cost range by category, scaled by the thickness multiplier.
+BASE_COST = {"Pouch": (2, 6), "Roll": (15, 45), "Sheet": (3, 8), "Film": (4, 10)}
+# Thickness options in micron; multiplier 1 + (micron - 75) / 300.
+THICKNESSES = [75, 100, 125, 150, 250]
+# Price markups on unit cost.
+RETAIL_MARKUP, WHOLESALE_MARKUP = (1.6, 2.2), (1.25, 1.5)
+# Customers: 30 % wholesale with terms of 15, 30, 45 or 60 days, retail 0;
+# signup within 1,200 days of 2022-01-01.
+WHOLESALE_SHARE, CREDIT_TERMS = 0.3, [15, 30, 45, 60]
+SIGNUP_START, SIGNUP_DAYS = date(2022, 1, 1), 1200
+# Reps: five regions in rotation, hired within 900 days of 2021-01-01.
+REGIONS = ["North", "South", "East", "West", "Central"]
+HIRE_START, HIRE_DAYS = date(2021, 1, 1), 900
+
+
+def draw(seed: int, key: Column, purpose: str) -> Column:
+    """A uniform number in [0, 1) from a hash of (seed, key, purpose)."""
+    h = F.xxhash64(F.lit(seed), key, F.lit(purpose))
+    return (h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53))
+
+
+def draw_int(seed: int, key: Column, purpose: str, low: int, high: int) -> Column:
+    """A uniform integer in [low, high]."""
+    return (F.lit(low) + F.floor(draw(seed, key, purpose) * (high - low + 1))).cast("int")
+
+
+def pick(u: Column, choices: list, weights: list[float]) -> Column:
+    """The choice whose cumulative weight interval holds ``u``."""
+    total, acc, expr = sum(weights), 0.0, None
+    for choice, weight in zip(choices[:-1], weights[:-1]):
+        acc += weight / total
+        expr = (F.when(u < acc, F.lit(choice)) if expr is None
+                else expr.when(u < acc, F.lit(choice)))
+    last = F.lit(choices[-1])
+    return last if expr is None else expr.otherwise(last)
+
+
+def seasonal_weight(d) -> Column:
+    """1.4 in April-June and September, 1.3 in October-November, else 1.0."""
+    m = F.month(F.col(d) if isinstance(d, str) else d)
+    expr = F.lit(1.0)
+    for weight in sorted(set(SEASONAL_WEIGHTS.values())):
+        months = [k for k, v in SEASONAL_WEIGHTS.items() if v == weight]
+        expr = F.when(m.isin(*months), F.lit(weight)).otherwise(expr)
+    return expr
+
+
+def thickness_multiplier(text) -> Column:
+    """1 + (micron - 75) / 300 from text such as '125 micron'."""
+    t = F.col(text) if isinstance(text, str) else text
+    micron = F.split(F.trim(t), " ").getItem(0).cast("double")
+    return F.lit(1.0) + (micron - 75) / 300
+
+
+def seasonal_calendar(spark: SparkSession, start: date = ORDER_START, end: date = ORDER_END
+                      ) -> DataFrame:
+    """(slot, day): each day of [start, end) repeated 10, 13 or 14 times, in
+    proportion to its seasonal weight.  A uniform slot is then a day drawn
+    with the seasonal weights.  One row per slot; the table is bounded by
+    the date span (about 14 rows per day)."""
+    days = spark.range(1).select(F.explode(F.sequence(
+        F.lit(start), F.date_sub(F.lit(end), 1))).alias("day"))
+    slots = days.select("day", F.round(seasonal_weight("day") * 10).cast("int").alias("n"))
+    w = Window.orderBy("day")
+    starts = slots.select("day", "n", (F.sum("n").over(w) - F.col("n")).alias("first"))
+    return starts.select(F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1))
+                         .alias("slot"), "day")
+
+
+def _indexed(df: DataFrame, order_col: str, name: str) -> DataFrame:
+    from ledgerline.operators.ranking import global_positions
+    return global_positions(df, [F.col(order_col).asc()], name).withColumn(
+        name, F.col(name) - 1)
+
+
+def gen_orders(customers: DataFrame, employees: DataFrame, n: int, seed: int = 42,
+               id_prefix: str = "O") -> DataFrame:
+    """``n`` orders: uniform customer, uniform region then a rep of that
+    region, seasonal order date, status and payment mixes, 1-5 days to ship.
+
+    Columns as the clean orders plus ``customer_type``; ``order_total`` is
+    filled in by ``with_order_totals``."""
+    spark = customers.sparkSession
+    n_customers = customers.count()
+    cust = _indexed(customers.select("customer_id", "customer_type"), "customer_id", "cix")
+    reps = employees.select("employee_id", "region")
+    reps = reps.withColumn("rix", F.row_number().over(
+        Window.partitionBy("region").orderBy("employee_id")) - 1)
+    per_region = reps.groupBy("region").agg(F.count("*").alias("reps"))
+    cal = seasonal_calendar(spark)
+    n_slots = cal.count()
+
+    base = spark.range(n).withColumnRenamed("id", "seq")
+    key = F.col("seq")
+    o = base.select(
+        "seq",
+        F.format_string(f"{id_prefix}%010d", F.col("seq") + 1).alias("order_id"),
+        F.floor(draw(seed, key, "customer") * n_customers).cast("long").alias("cix"),
+        pick(draw(seed, key, "region"), REGIONS, [1.0] * len(REGIONS)).alias("region"),
+        draw(seed, key, "rep").alias("u_rep"),
+        F.floor(draw(seed, key, "date") * n_slots).cast("long").alias("slot"),
+        pick(draw(seed, key, "status"), [s for s, _ in STATUS_MIX],
+             [p for _, p in STATUS_MIX]).alias("order_status"),
+        draw(seed, key, "payment").alias("u_pay"),
+        draw_int(seed, key, "ship", *SHIP_DELAY).alias("delay"))
+    o = (o.join(cust, "cix")
+         .join(F.broadcast(cal), "slot")
+         .join(F.broadcast(per_region), "region")
+         .withColumn("rix", F.floor(F.col("u_rep") * F.col("reps")).cast("int"))
+         .join(F.broadcast(reps), ["region", "rix"]))
+    wholesale = F.col("customer_type") == "Wholesale"
+    payment = F.when(wholesale, pick(F.col("u_pay"), PAYMENT_METHODS, WHOLESALE_PAYMENT_MIX)) \
+               .otherwise(pick(F.col("u_pay"), PAYMENT_METHODS, RETAIL_PAYMENT_MIX))
+    return o.select("seq", "order_id", "customer_id", "customer_type", "employee_id",
+                    F.col("day").alias("order_date"),
+                    F.date_add("day", F.col("delay")).alias("ship_date"),
+                    "order_status", payment.alias("payment_method"))
+
+
+def gen_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> DataFrame:
+    """Lines for generated orders (with ``seq`` and ``customer_type``):
+    distinct products per order, units and discounts by buyer type, the
+    price tier of the buyer, and the line total.
+
+    Product j of an order is (start + j * stride) mod P with a stride
+    coprime to P, so the products of an order are distinct without any
+    per-order search."""
+    spark = orders.sparkSession
+    prods = _indexed(products.select("product_id", "wholesale_price", "retail_price"),
+                     "product_id", "pix")
+    n_products = prods.count()
+    strides = [s for s in range(1, n_products) if _gcd(s, n_products) == 1] or [1]
+    wholesale = F.col("customer_type") == "Wholesale"
+    key = F.col("seq")
+    n_lines = F.when(wholesale, draw_int(seed, key, "lines", *WHOLESALE_LINES)) \
+               .otherwise(draw_int(seed, key, "lines", *RETAIL_LINES))
+    n_lines = F.least(n_lines, F.lit(n_products))
+    stride = F.element_at(F.array(*[F.lit(s) for s in strides]),
+                          draw_int(seed, key, "stride", 1, len(strides)))
+    lines = orders.select("seq", "order_id", "customer_type",
+                          draw_int(seed, key, "start", 0, n_products - 1).alias("start"),
+                          stride.alias("stride"),
+                          F.explode(F.sequence(F.lit(0), n_lines - 1)).alias("j"))
+    lkey = F.concat_ws(":", F.col("seq"), F.col("j"))
+    qty = F.when(wholesale, draw_int(seed, lkey, "qty", *WHOLESALE_UNITS)) \
+           .otherwise(draw_int(seed, lkey, "qty", *RETAIL_UNITS))
+    lines = lines.select(
+        "seq", "order_id", "customer_type", "j",
+        ((F.col("start") + F.col("j") * F.col("stride")) % n_products).cast("long").alias("pix"),
+        qty.alias("quantity"),
+        draw(seed, lkey, "discount").alias("u_disc"), draw(seed, lkey, "discounted").alias("u_on"))
+    bulk = wholesale & (F.col("quantity") > BULK_UNITS)
+    discount = (F.when(bulk, F.round(F.col("u_disc") * BULK_DISCOUNT, 3))
+                .when(F.col("u_on") < SMALL_DISCOUNT_RATE, F.round(F.col("u_disc") * SMALL_DISCOUNT, 3))
+                .otherwise(F.lit(0.0)))
+    j = lines.join(F.broadcast(prods), "pix") if n_products <= 100_000 else lines.join(prods, "pix")
+    price = F.when(wholesale, F.col("wholesale_price")).otherwise(F.col("retail_price"))
+    out = j.select(
+        F.format_string("OI%011d", F.col("seq") * 16 + F.col("j") + 1).alias("order_item_id"),
+        "order_id", "product_id", F.col("quantity").cast("int"),
+        price.cast(PRICE).alias("unit_price"), discount.cast(FRACTION).alias("discount_pct"))
+    return out.withColumn("line_total", line_total())
+
+
+def with_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders with ``order_total`` = sum of their line totals, 0 when
+    cancelled, and ``processing_days``."""
+    totals = items.groupBy("order_id").agg(F.sum("line_total").alias("lines_total"))
+    j = orders.join(totals, "order_id", "left")
+    total = F.when(F.col("order_status") == "Cancelled", F.lit(0)) \
+             .otherwise(F.coalesce("lines_total", F.lit(0)))
+    return j.select("order_id", "customer_id", "employee_id", "order_date", "ship_date",
+                    "order_status", "payment_method", total.cast(MONEY).alias("order_total"),
+                    F.datediff("ship_date", "order_date").alias("processing_days"))
+
+
+def gen_customers(spark: SparkSession, n: int, places: DataFrame, names: DataFrame,
+                  seed: int = 42) -> DataFrame:
+    """``n`` customers: 30 % wholesale with 15-60 day terms, retail 0; a
+    uniform (city, state) from ``places`` and a trading name from ``names``;
+    signup within 1,200 days of 2022-01-01."""
+    places = _indexed(places.select("city", "state").distinct(), "city", "plx")
+    names = _indexed(names.select("customer_name").distinct(), "customer_name", "nmx")
+    n_places, n_names = places.count(), names.count()
+    key = F.col("id")
+    base = spark.range(n).select(
+        F.format_string("C%09d", F.col("id") + 1).alias("customer_id"),
+        F.floor(draw(seed, key, "place") * n_places).cast("long").alias("plx"),
+        F.floor(draw(seed, key, "name") * n_names).cast("long").alias("nmx"),
+        F.when(draw(seed, key, "type") < WHOLESALE_SHARE, "Wholesale").otherwise("Retail")
+         .alias("customer_type"),
+        F.date_add(F.lit(SIGNUP_START), draw_int(seed, key, "signup", 0, SIGNUP_DAYS - 1))
+         .alias("signup_date"),
+        pick(draw(seed, key, "terms"), CREDIT_TERMS, [1.0] * len(CREDIT_TERMS)).alias("terms"))
+    j = base.join(F.broadcast(places) if n_places <= 100_000 else places, "plx") \
+            .join(F.broadcast(names) if n_names <= 100_000 else names, "nmx")
+    return j.select("customer_id", "customer_name", "customer_type", "city", "state",
+                    "signup_date",
+                    F.when(F.col("customer_type") == "Wholesale", F.col("terms"))
+                     .otherwise(0).cast("int").alias("credit_terms_days"))
+
+
+def gen_employees(spark: SparkSession, names: DataFrame, seed: int = 42) -> DataFrame:
+    """One rep per given name: ids from E100, regions in rotation, hired
+    within 900 days of 2021-01-01."""
+    idx = _indexed(names.select("employee_name"), "employee_name", "i")
+    key = F.col("i")
+    return idx.select(
+        F.format_string("E%d", F.col("i") + 100).alias("employee_id"), "employee_name",
+        F.element_at(F.array(*[F.lit(r) for r in REGIONS]),
+                     (F.col("i") % len(REGIONS) + 1).cast("int")).alias("region"),
+        F.date_add(F.lit(HIRE_START), draw_int(seed, key, "hire", 0, HIRE_DAYS - 1))
+         .alias("hire_date"))
+
+
+def gen_products(lines: DataFrame, seed: int = 42) -> DataFrame:
+    """Products from product lines (``line``, ``category``, ``size``): two or
+    three thicknesses per line and size, base cost by category times the
+    thickness multiplier, retail and wholesale markups on cost; names are
+    unique ('<line> - <size>', first thickness kept)."""
+    key = F.concat_ws("|", "line", "size")
+    n_thick = draw_int(seed, key, "n_thick", 2, 3)
+    offset = draw_int(seed, key, "thick_start", 0, len(THICKNESSES) - 1)
+    t = lines.select("line", "category", "size", key.alias("k"),
+                     F.explode(F.sequence(F.lit(0), n_thick - 1)).alias("j"), offset.alias("off"))
+    micron = F.element_at(F.array(*[F.lit(m) for m in THICKNESSES]),
+                          ((F.col("off") + F.col("j")) % len(THICKNESSES) + 1).cast("int"))
+    t = t.withColumn("thickness", F.concat(micron.cast("string"), F.lit(" micron")))
+    pkey = F.concat_ws("|", "k", "thickness")
+    lo = F.coalesce(*[F.when(F.col("category") == c, F.lit(r[0])) for c, r in BASE_COST.items()],
+                    F.lit(BASE_COST["Pouch"][0]))
+    hi = F.coalesce(*[F.when(F.col("category") == c, F.lit(r[1])) for c, r in BASE_COST.items()],
+                    F.lit(BASE_COST["Pouch"][1]))
+    cost = F.round((lo + draw(seed, pkey, "cost") * (hi - lo)) * thickness_multiplier("thickness"), 2)
+    t = t.withColumn("unit_cost", cost)
+    retail = F.round(F.col("unit_cost") * (RETAIL_MARKUP[0] + draw(seed, pkey, "retail")
+                                           * (RETAIL_MARKUP[1] - RETAIL_MARKUP[0])), 2)
+    whole = F.round(F.col("unit_cost") * (WHOLESALE_MARKUP[0] + draw(seed, pkey, "wholesale")
+                                          * (WHOLESALE_MARKUP[1] - WHOLESALE_MARKUP[0])), 2)
+    named = t.select(F.concat_ws(" - ", "line", "size").alias("product_name"), "category", "size",
+                     "thickness", "j", "k", "unit_cost", retail.alias("retail_price"),
+                     whole.alias("wholesale_price"))
+    first = named.where("j = 0")
+    ranked = _indexed(first, "k", "pix")
+    return ranked.select(F.format_string("P%d", F.col("pix") + 1000).alias("product_id"),
+                         "product_name", "category", "size", "thickness",
+                         *[F.col(c).cast(PRICE).alias(c)
+                           for c in ("unit_cost", "retail_price", "wholesale_price")])
+
+
+def _gcd(a: int, b: int) -> int:
+    while b:
+        a, b = b, a % b
+    return a

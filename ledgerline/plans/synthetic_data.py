@@ -1,0 +1,59 @@
+"""Synthetic tables sized and seeded from the given data.
+
+Each job reads the given tables for its dimensions and its size (as many
+customers or orders as the given data holds), so its work grows with
+them, and generates rows with the supplier's distributions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.operators.synthetic import (gen_customers, gen_employees, gen_order_items,
+                                            gen_orders, gen_products, with_order_totals)
+from ledgerline.plans.common import clean_tables
+
+SEED = 42
+
+
+def synthetic_products(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """A catalogue built from the given product lines and sizes."""
+    t = clean_tables(spark, data_dir)
+    lines = t.products.select(
+        F.regexp_extract("product_name", r"^(.*) - ", 1).alias("line"), "category", "size"
+    ).where(F.col("line") != "").distinct()
+    return gen_products(lines, seed)
+
+
+def synthetic_customers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """As many customers as the given clean table, drawing places and names
+    from it."""
+    t = clean_tables(spark, data_dir)
+    cust = t.customers.where(F.col("city").isNotNull() & F.col("state").isNotNull())
+    return gen_customers(spark, t.customers.count(), cust, t.customers, seed)
+
+
+def synthetic_employees(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """One rep per given rep name, regions in rotation."""
+    return gen_employees(spark, clean_tables(spark, data_dir).employees, seed)
+
+
+def _orders_and_items(spark: SparkSession, data_dir: str, seed: int):
+    t = clean_tables(spark, data_dir)
+    n = t.orders.count()
+    orders = gen_orders(t.customers, t.employees, n, seed)
+    items = gen_order_items(orders, t.products, seed)
+    return orders, items
+
+
+def synthetic_orders(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """As many orders as the given clean orders, over the given customers,
+    reps and seasonal calendar, with totals from their generated lines."""
+    orders, items = _orders_and_items(spark, data_dir, seed)
+    return with_order_totals(orders, items)
+
+
+def synthetic_order_lines(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The lines of ``synthetic_orders`` (same seed, same orders)."""
+    return _orders_and_items(spark, data_dir, seed)[1]

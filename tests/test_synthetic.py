@@ -1,0 +1,112 @@
+"""Generated data follows its rules, does not depend on partitioning, and
+survives a defect-injection round trip through the cleaning jobs with the
+audit counting exactly the injected defects."""
+
+from datetime import datetime
+
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerline.operators import defects
+from ledgerline.operators.cleaning import (cleaning_audit, clean_customers, clean_order_lines,
+                                           clean_orders)
+from ledgerline.operators.synthetic import (gen_customers, gen_order_items, gen_orders,
+                                            with_order_totals)
+from ledgerline.plans.common import clean_tables
+from ledgerline.sources.landed import LandedTables
+
+
+@pytest.fixture(scope="module")
+def dims(spark, data_root):
+    return clean_tables(spark, f"{data_root}/sf0.001")
+
+
+@pytest.fixture(scope="module")
+def generated(spark, dims):
+    orders = gen_orders(dims.customers, dims.employees, 4000, seed=3)
+    items = gen_order_items(orders, dims.products, seed=3)
+    return orders.persist(), items.persist()
+
+
+def test_orders_follow_the_rules(generated):
+    orders, items = generated
+    rows = orders.collect()
+    assert len({r.order_id for r in rows}) == 4000
+    share = sum(r.order_status == "Delivered" for r in rows) / len(rows)
+    assert 0.82 < share < 0.88
+    assert all(1 <= (r.ship_date - r.order_date).days <= 5 for r in rows)
+    assert all(r.order_date.year in (2024, 2025) for r in rows)
+    busy = sum(r.order_date.month in (4, 5, 6, 9) for r in rows) / 8
+    quiet = sum(r.order_date.month in (1, 2, 3, 7, 8, 12) for r in rows) / 12
+    assert 1.2 < busy / quiet < 1.6
+    retail_credit = [r for r in rows if r.customer_type == "Retail"
+                     and r.payment_method == "Credit Terms"]
+    assert retail_credit == []
+
+
+def test_lines_follow_the_rules(generated):
+    orders, items = generated
+    per_order = (items.join(orders.select("order_id", "customer_type"), "order_id")
+                 .groupBy("order_id", "customer_type")
+                 .agg(F.count("*").alias("n"), F.count_distinct("product_id").alias("d"),
+                      F.min("quantity").alias("qmin"), F.max("quantity").alias("qmax"))
+                 .collect())
+    for r in per_order:
+        assert r.n == r.d
+        if r.customer_type == "Wholesale":
+            assert 3 <= r.n <= 8 and 20 <= r.qmin and r.qmax <= 199
+        else:
+            assert 1 <= r.n <= 3 and 1 <= r.qmin and r.qmax <= 24
+    bad = items.where(F.round(F.col("quantity") * F.col("unit_price")
+                              * (1 - F.col("discount_pct")), 2) != F.col("line_total")).count()
+    assert bad == 0 and items.where("discount_pct > 0.1 or discount_pct < 0").count() == 0
+
+
+def test_generation_does_not_depend_on_partitioning(spark, dims, generated):
+    orders, items = generated
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = gen_orders(dims.customers.repartition(5), dims.employees, 4000, seed=3)
+        assert sorted(map(tuple, again.drop("seq").collect())) == \
+            sorted(map(tuple, orders.drop("seq").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_defect_round_trip(spark, dims, generated):
+    orders, items = generated
+    clean_o = with_order_totals(orders, items)
+    customers = gen_customers(spark, 300, dims.customers, dims.customers, seed=5)
+    t0 = datetime(2024, 1, 1)
+    raw_c = defects.to_landed(customers, "customers", "c0", t0)
+    raw_o = defects.to_landed(clean_o, "order_headers", "o0", t0)
+    raw_l = defects.to_landed(items, "order_lines", "l0", t0)
+    # Defects, with exact counts, as the landing exports carry them.
+    raw_c = defects.inject_duplicates(raw_c, "customer_id", 4, seed=1)
+    raw_c = defects.inject_upper(raw_c, "customer_id", "city", 15, seed=2)
+    raw_c = defects.inject_padding(raw_c, "customer_id", "city", 10, seed=3)
+    raw_c = defects.inject_nulls(raw_c, "customer_id", "credit_terms_days", 5, seed=4,
+                                 where=F.col("customer_type") == "Wholesale")
+    # A zero total (cancelled order) shows no sign, so flip non-zero totals.
+    raw_o = defects.inject_sign_flips(raw_o, "order_id", "order_total", 6, seed=5,
+                                      where=F.col("order_total") > 0)
+    raw_o = defects.inject_nulls(raw_o, "order_id", "employee_id", 20, seed=6)
+    raw_l = defects.inject_sign_flips(raw_l, "order_item_id", "quantity", 8, seed=7)
+    raw_l = defects.inject_duplicates(raw_l, "order_item_id", 10, seed=8)
+    raw_o = defects.inject_bad_ship_dates(raw_o, 5, seed=9)
+    landed = LandedTables(raw_c, dims.employees, dims.products, raw_o, raw_l)
+    audit = {(r.table_name, r.rule): r.rows_affected for r in cleaning_audit(landed).collect()}
+    assert audit[("customers", "duplicate_rows")] == 4
+    assert audit[("customers", "missing_credit_terms")] == 5
+    assert audit[("orders", "negative_total")] == 6
+    assert audit[("orders", "missing_employee")] == 20
+    assert audit[("orders", "bad_ship_date")] == 5
+    assert audit[("order_items", "duplicate_rows")] == 10
+    assert audit[("order_items", "negative_quantity")] == 8
+    # Cleaning undoes the text, sign and duplicate defects.
+    assert sorted(map(tuple, clean_order_lines(raw_l).collect())) == \
+        sorted(map(tuple, items.collect()))
+    got_c = {r.customer_id: r.city for r in clean_customers(raw_c).collect()}
+    assert got_c == {r.customer_id: r.city for r in customers.collect()}
+    got_o = {r.order_id: r.order_total for r in clean_orders(raw_o).collect()}
+    assert got_o == {r.order_id: r.order_total for r in clean_o.collect()}
