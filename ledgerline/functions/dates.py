@@ -31,7 +31,10 @@ def processing_days(ordered, shipped) -> Column:
     return F.datediff(_col(shipped), _col(ordered))
 
 
-def month_label(month) -> Column:
-    """Short chart label of a ``yyyy-MM`` month: '2024-03' gives '03 24'."""
+def month_label(month, with_year: bool = True) -> Column:
+    """Short chart label of a ``yyyy-MM`` month: '2024-03' gives '03 24', or
+    '03' when one year is shown."""
     m = _col(month)
+    if not with_year:
+        return F.substring(m, 6, 2)
     return F.concat(F.substring(m, 6, 2), F.lit(" "), F.substring(m, 3, 2))

@@ -1,0 +1,43 @@
+"""Aggregation patterns shared by the reports.
+
+Thin compositions of ``groupBy``/``agg`` that name the patterns the reports
+reuse: measures over optional keys, two-level aggregation (an aggregate of
+per-group aggregates) and each group's share of the total.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.operators.ranking import share_of_total
+
+
+def agg_measures(df: DataFrame, keys: list, measures: dict[str, Column]) -> DataFrame:
+    """``measures`` over zero or more keys (names or expressions); with no
+    keys the result is one row even for empty input."""
+    aggs = [c.alias(name) for name, c in measures.items()]
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def agg_two_level(df: DataFrame, inner_keys: list, inner: dict[str, Column],
+                  outer_keys: list, outer: dict[str, Column]) -> DataFrame:
+    """Aggregate per ``inner_keys`` first, then aggregate those rows per
+    ``outer_keys`` (for example the mean of per-order sums per month).  The
+    first level shrinks the data before the second shuffle."""
+    return agg_measures(agg_measures(df, inner_keys, inner), outer_keys, outer)
+
+
+def agg_share_of_total(df: DataFrame, key: str, measure: Column, name: str = "value",
+                       places: int = 1) -> DataFrame:
+    """Per ``key``: the measure and 100 x measure / total over all keys."""
+    g = df.groupBy(key).agg(measure.alias(name))
+    return g.select(key, name, share_of_total(name, places).alias(f"{name}_pct"))
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Append frames by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

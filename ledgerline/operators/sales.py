@@ -37,6 +37,22 @@ def not_cancelled(status="order_status") -> Column:
     return ~s.eqNullSafe(CANCELLED)
 
 
+def slice_sales(df: DataFrame, year: int | None = None, customer_type: str | None = None,
+                date_col: str = "order_date") -> DataFrame:
+    """Rows of one dashboard slice; ``None`` means all years or all types.
+
+    The year is a date range, not ``year(date) = y``, so the filter can be
+    pushed to Parquet statistics or partition pruning."""
+    from datetime import date
+
+    if year is not None:
+        df = df.where((F.col(date_col) >= F.lit(date(year, 1, 1)))
+                      & (F.col(date_col) < F.lit(date(year + 1, 1, 1))))
+    if customer_type is not None:
+        df = df.where(F.col("customer_type") == customer_type)
+    return df
+
+
 def live_orders(orders: DataFrame) -> DataFrame:
     return orders.where(is_live())
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import compact_inr, money, month_label, order_month, ratio, whole_units
 from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.ranking import ranked_order, share_of_total, top_k
-from ledgerline.operators.sales import live_orders, order_sales
+from ledgerline.operators.sales import live_orders, order_sales, slice_sales
 from ledgerline.plans.business import (category_margin, category_totals, city_totals,
                                        customer_group_totals, monthly_revenue, monthly_totals,
                                        product_totals, top_cities, top_products, growth_pct,
@@ -76,6 +76,20 @@ def sliced_kpis(t: CleanTables) -> DataFrame:
              .orderBy(F.col("year").asc_nulls_last(), F.col("customer_type").asc_nulls_last()))
 
 
+def slice_kpis(t: CleanTables, year: int | None = None, customer_type: str | None = None
+               ) -> DataFrame:
+    """Headline KPIs of one slice: revenue, profit, orders, margin and
+    average order value.  A type slice joins customers; the all-type slice
+    does not, so sales of unknown customers count there."""
+    per_order = order_sales(t, products=True, customers=customer_type is not None)
+    g = slice_sales(per_order, year, customer_type).agg(
+        F.sum("revenue").alias("rev"), F.sum("profit").alias("prof"),
+        F.count("*").alias("orders"))
+    return g.select(money("rev").alias("revenue"), money("prof").alias("profit"), "orders",
+                    ratio("prof", "rev", 1, 100, 10).alias("margin_pct"),
+                    ratio("rev", "orders", 2).alias("avg_order_value"))
+
+
 def sliced_monthly_trend(t: CleanTables) -> DataFrame:
     """Monthly revenue and profit in whole units for every year x type slice."""
     agg = _sliced(_slice_orders(t), ["order_month"],

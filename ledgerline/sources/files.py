@@ -24,8 +24,17 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).csv(path, header=True, mode="FAILFAST")
 
 
+def sql_over_tables(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Run SQL (CTEs and derived tables included) over DataFrames registered
+    as temporary views under the given names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write headed CSV, keeping leading and trailing white space in values."""
+    """Write headed CSV, keeping leading and trailing white space in values;
+    NULL is written as an empty field and empty text as quoted ``""``."""
     (df.write.mode("errorifexists")
        .option("header", True)
        .option("ignoreLeadingWhiteSpace", False)
