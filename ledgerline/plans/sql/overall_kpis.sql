@@ -1,6 +1,6 @@
 SELECT count(DISTINCT o.order_id) AS total_orders,
        CAST(round(sum(l.line_total), 2) AS DECIMAL(38,2)) AS total_revenue,
-       CAST(round(sum(l.line_total) / count(DISTINCT o.order_id), 2) AS DECIMAL(38,2))
+       CAST({{ratio: sum(l.line_total) ;; count(DISTINCT o.order_id) ;; 2 ;; 1}} AS DECIMAL(38,2))
          AS avg_order_value,
        CAST(round(sum((l.unit_price - p.unit_cost) * l.quantity * (1 - l.discount_pct)), 2)
             AS DECIMAL(38,2)) AS total_profit
