@@ -25,7 +25,7 @@ from ledgerline.plans.reports import (report_customers, report_employees, report
                                       report_monthly, report_products)
 from ledgerline.schemas import CLEAN, CUSTOMER_TYPES, ORDER_STATUSES
 from ledgerline.session import run_folder
-from ledgerline.sources.files import read_back, table_append, table_create_replace
+from ledgerline.sources.files import read_back, table_create_replace
 from ledgerline.sources.landed import read_landed
 
 log = logging.getLogger(__name__)
@@ -118,29 +118,42 @@ def validation_checks(t: CleanTables) -> DataFrame:
     return checks.withColumn("blocking", F.col("check_name") != "foreign_key")
 
 
+def stage_clean_tables(spark: SparkSession, t: CleanTables, purpose: str) -> CleanTables:
+    """Write the five clean tables once, typed and by column name, to a new
+    run folder and return them read back from the files.  Later steps read
+    the staged files instead of re-running the cleaning, and the staged
+    files are what a load publishes."""
+    root = run_folder(spark, "staging", purpose)
+    staged = {}
+    for key, df in t.items():
+        schema = CLEAN[key]
+        typed = df.select(*[
+            (F.col(f.name) if f.name in df.columns
+             else F.lit(0 if f.name == "credit_terms_days" else None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields])
+        typed.write.mode("errorifexists").parquet(f"{root}/{key}")
+        staged[key] = spark.read.schema(schema).parquet(f"{root}/{key}")
+    return CleanTables(**staged), root
+
+
 def load_with_validation(spark: SparkSession, t: CleanTables, database: str = "ledger"
                          ) -> DataFrame:
-    """Validate the clean tables, then drop and recreate the five typed tables
-    and append the clean rows by column name, only when no blocking check
-    fails.  Returns the check rows with the ``loaded`` flag."""
-    persisted = [df.persist() for _, df in t.items()]
-    t = CleanTables(*persisted)
-    checks = validation_checks(t).persist()
-    blocked = checks.where(F.col("blocking") & (F.col("violations") > 0)).count() > 0
-    loaded = not blocked
+    """Write, audit, publish: stage the clean tables (a missing credit-terms
+    column loads as 0), run the checks on the staged files, and only when
+    no blocking check fails drop and recreate the five typed catalog tables
+    over them.  Returns the check rows with the ``loaded`` flag."""
+    staged, root = stage_clean_tables(spark, t, "load")
+    checks_path = f"{root}/_checks"
+    validation_checks(staged).write.mode("errorifexists").parquet(checks_path)
+    checks = spark.read.parquet(checks_path)
+    loaded = checks.where(F.col("blocking") & (F.col("violations") > 0)).limit(1).count() == 0
     if loaded:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for key, df in t.items():
-            name = f"{database}.{LOAD_TABLE_NAMES[key]}"
-            table_create_replace(spark, name, CLEAN[key],
-                                 run_folder(spark, "catalog", database, key))
-            table_append(df, name, defaults={"credit_terms_days": 0})
-    result = checks.withColumn("loaded", F.lit(loaded))
-    rows = spark.createDataFrame(result.collect(), result.schema)
-    checks.unpersist()
-    for df in persisted:
-        df.unpersist()
-    return rows.orderBy("table_name", "check_name", "column_name")
+        for key in CLEAN:
+            table_create_replace(spark, f"{database}.{LOAD_TABLE_NAMES[key]}", CLEAN[key],
+                                 f"{root}/{key}")
+    return (checks.withColumn("loaded", F.lit(loaded))
+            .orderBy("table_name", "check_name", "column_name"))
 
 
 def load_with_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +171,9 @@ def export_report_datasets(spark: SparkSession, t: CleanTables, fmt: str = "parq
                            ) -> DataFrame:
     """Write the six workbook datasets, each to its own folder of a new run
     folder (decimals stay exact in Parquet), and return their row counts as
-    read back from the files."""
+    read back from the files.  The clean tables are staged once, so the six
+    datasets do not each repeat the cleaning."""
+    t, _ = stage_clean_tables(spark, t, "report_export")
     root = run_folder(spark, "exports", "report_datasets")
     counts = []
     for name, fn in REPORT_DATASETS.items():
