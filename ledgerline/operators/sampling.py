@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Above this many rows a top-n merge in one task is replaced by a
+# distributed ranking.
+TOP_N_LIMIT = 100_000
+
+
 def sample_exact(df: DataFrame, key: str, n: int, seed: int = 42) -> DataFrame:
-    """Exactly min(n, rows) rows without replacement.
+    """Exactly min(n, rows) rows without replacement (``key`` unique).
 
     Every row gets a 64-bit hash of (seed, key); the n smallest hashes win.
     The draw depends only on the keys and the seed, so any file split or
     partitioning gives the same rows, and a larger n returns a superset.
-    ``orderBy(...).limit(n)`` runs as a top-n per task followed by one merge
-    of at most n rows per task.
+    Small n runs as a top-n per task and one merge of at most n rows per
+    task; large n ranks the hashes with a range-partitioned sort instead.
     """
     h = F.xxhash64(F.lit(seed), F.col(key))
-    return (df.withColumn("_draw", h).orderBy("_draw", key).limit(n).drop("_draw"))
+    drawn = df.withColumn("_draw", h)
+    if n <= TOP_N_LIMIT:
+        return drawn.orderBy("_draw", key).limit(n).drop("_draw")
+    from ledgerline.operators.ranking import global_positions
+    ranked = global_positions(drawn, [F.col("_draw").asc(), F.col(key).asc()], "_rank")
+    return ranked.where(F.col("_rank") <= n).drop("_draw", "_rank")

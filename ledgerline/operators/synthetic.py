@@ -140,11 +140,13 @@ def gen_orders(customers: DataFrame, employees: DataFrame, n: int, seed: int = 4
              [p for _, p in STATUS_MIX]).alias("order_status"),
         draw(seed, key, "payment").alias("u_pay"),
         draw_int(seed, key, "ship", *SHIP_DELAY).alias("delay"))
+    # The calendar is bounded by the date span (about 14 slots a day), so it
+    # is broadcast; rep tables are left to AQE's runtime size check.
     o = (o.join(cust, "cix")
          .join(F.broadcast(cal), "slot")
-         .join(F.broadcast(per_region), "region")
+         .join(per_region, "region")
          .withColumn("rix", F.floor(F.col("u_rep") * F.col("reps")).cast("int"))
-         .join(F.broadcast(reps), ["region", "rix"]))
+         .join(reps, ["region", "rix"]))
     wholesale = F.col("customer_type") == "Wholesale"
     payment = F.when(wholesale, pick(F.col("u_pay"), PAYMENT_METHODS, WHOLESALE_PAYMENT_MIX)) \
                .otherwise(pick(F.col("u_pay"), PAYMENT_METHODS, RETAIL_PAYMENT_MIX))

@@ -154,3 +154,11 @@ def test_outliers_match_python(tables):
         want |= {o for o, v in vs if sd > 0 and v > mean + 3 * sd}
     got = {r.order_id for r in customers.order_value_outliers(tables).collect()}
     assert got == want
+
+
+def test_large_sample_uses_the_same_draw(spark, tables, monkeypatch):
+    from ledgerline.operators import sampling
+    small = {r.order_id for r in quality.sample_orders_exact(tables, n=300, seed=11).collect()}
+    monkeypatch.setattr(sampling, "TOP_N_LIMIT", 10)
+    ranked = {r.order_id for r in quality.sample_orders_exact(tables, n=300, seed=11).collect()}
+    assert ranked == small
