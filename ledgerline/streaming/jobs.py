@@ -3,27 +3,30 @@
 Each job reads a landed table folder as a file stream (``maxFilesPerTrigger``
 bounds a micro-batch) and processes every available file with an
 ``availableNow`` trigger, then stops; started again, it resumes from its
-checkpoint and only new files are read.  State lives under the shared work
-folder, in a folder named for the job and its input, so reruns continue
-the same stream.
+checkpoint and only new files are read.  The earliest landed row per key
+is kept in Structured Streaming's state store; each batch appends the rows
+it changed to a folder per batch, and readers keep the earliest row per
+key.  State lives under the shared work folder, in a folder named for the
+job and its input, so reruns continue the same stream.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import order_month
-from ledgerline.operators.cleaning import clean_customers, clean_order_lines, clean_orders
+from ledgerline.operators.cleaning import (clean_customers, clean_order_lines, clean_orders,
+                                           keep_first)
 from ledgerline.operators.sales import is_live
-from ledgerline.schemas import LANDED
+from ledgerline.schemas import LANDED, LANDING_ORDER
 from ledgerline.session import work_dir
-from ledgerline.streaming.kept_rows import KeptRows
 
 FILES_PER_BATCH = 1
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -40,63 +43,87 @@ def landed_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
             .parquet(path))
 
 
-def _run(stream: DataFrame, root: str, handler) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", f"{root}/checkpoint")
+def _run(stream: DataFrame, root: str, handler, mode: str = "append",
+         name: str = "checkpoint") -> None:
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
+             .option("checkpointLocation", f"{root}/{name}")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def earliest_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """A streaming aggregation keeping, per key, the earliest landed row.
+
+    The state store holds one row per key, so a micro-batch costs work in
+    proportion to its own rows, not to everything stored so far; copies of
+    a key combine before the shuffle.  In update mode each batch emits the
+    current earliest row of every key it touched."""
+    payload = [c for c in stream.columns if c not in (key, *LANDING_ORDER)]
+    return (stream.groupBy(key)
+            .agg(F.min(F.struct(*LANDING_ORDER, *payload)).alias("row"))
+            .select(key, "row.*"))
+
+
+def _append_epochs(path: str):
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("append").parquet(f"{path}/epoch={epoch}")
+    return handle
+
+
+def _kept(spark: SparkSession, path: str, table: str, key: str) -> DataFrame:
+    """Stored emissions read back as one earliest row per key.  A key emitted
+    again (a later copy, or a replayed batch) collapses here."""
+    try:
+        rows = spark.read.schema(LANDED[table]).parquet(path)
+    except AnalysisException:
+        rows = spark.createDataFrame([], LANDED[table])
+    return keep_first(rows.select(*LANDED[table].fieldNames()), key)
+
+
+def _keep_earliest(spark: SparkSession, data_dir: str, table: str, key: str, root: str,
+                   valid=None) -> DataFrame:
+    stream = landed_stream(spark, data_dir, table)
+    if valid is not None:
+        stream = stream.where(valid)
+    _run(earliest_per_key(stream, key), root, _append_epochs(f"{root}/kept"), mode="update")
+    return _kept(spark, f"{root}/kept", table, key)
+
+
 def stream_clean_order_lines(spark: SparkSession, data_dir: str, state_dir: str | None = None
                              ) -> DataFrame:
     """Clean order lines as landing files arrive.  Rows missing their line id
-    or quantity go to a quarantine folder; the others are merged by line id
-    (earliest landed row wins) and the clean line table is derived from the
-    stored rows."""
+    or quantity go to a quarantine folder (a file sink, exactly once); the
+    others keep their earliest landed row per line id in the stream's state,
+    and the clean line table is derived from the stored rows."""
     root = state_dir or stream_root(spark, "clean_order_lines", data_dir)
-    kept = KeptRows(spark, f"{root}/kept", "order_item_id", LANDED["order_lines"])
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        ok = F.col("order_item_id").isNotNull() & F.col("quantity").isNotNull()
-        batch = batch.persist()
-        bad = batch.where(~ok)
-        bad.write.mode("append").parquet(f"{root}/quarantine/epoch={epoch}")
-        kept.merge(batch.where(ok), epoch).unpersist()
-        batch.unpersist()
-
-    _run(landed_stream(spark, data_dir, "order_lines"), root, handle)
-    return clean_order_lines(kept.read())
+    ok = F.col("order_item_id").isNotNull() & F.col("quantity").isNotNull()
+    bad = (landed_stream(spark, data_dir, "order_lines").where(~ok).writeStream
+           .format("parquet").option("path", f"{root}/quarantine")
+           .option("checkpointLocation", f"{root}/quarantine_checkpoint")
+           .trigger(availableNow=True).start())
+    kept = _keep_earliest(spark, data_dir, "order_lines", "order_item_id", root, ok)
+    bad.awaitTermination()
+    return clean_order_lines(kept)
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None
                            ) -> DataFrame:
-    """Merge landed customer records by id as they arrive; the clean table
-    is derived from the stored rows, so imputed terms always use the median
-    over all kept wholesale rows."""
+    """Merge landed customer records by id as they arrive (earliest landed
+    row wins, held in the stream's state); the clean table is derived from
+    the stored rows, so imputed terms always use the median over all kept
+    wholesale rows."""
     root = state_dir or stream_root(spark, "customer_upsert", data_dir)
-    kept = KeptRows(spark, f"{root}/kept", "customer_id", LANDED["customers"])
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        kept.merge(batch, epoch).unpersist()
-
-    _run(landed_stream(spark, data_dir, "customers"), root, handle)
-    return clean_customers(kept.read())
+    return clean_customers(_keep_earliest(spark, data_dir, "customers", "customer_id", root))
 
 
-def stream_order_status_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None
-                               ) -> DataFrame:
-    """Running count of orders per status, each order counted once with the
-    status of its earliest landed row.  Batches merge headers by order id;
-    the counts are taken over the stored rows, so a batch replayed after a
-    failure can neither double nor lose a count."""
+def stream_order_status_counts(spark: SparkSession, data_dir: str,
+                               state_dir: str | None = None) -> DataFrame:
+    """Count of orders per status, each order counted once with the status
+    of its earliest landed row (kept in the stream's state); counts are
+    taken over the stored rows, so a replayed batch cannot double a count."""
     root = state_dir or stream_root(spark, "order_status_counts", data_dir)
-    kept = KeptRows(spark, f"{root}/kept", "order_id", LANDED["order_headers"])
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        kept.merge(batch, epoch).unpersist()
-
-    _run(landed_stream(spark, data_dir, "order_headers"), root, handle)
-    return (clean_orders(kept.read()).groupBy("order_status")
+    kept = _keep_earliest(spark, data_dir, "order_headers", "order_id", root)
+    return (clean_orders(kept).groupBy("order_status")
             .agg(F.count("*").alias("order_count"))
             .orderBy(F.col("order_count").desc(), F.col("order_status").asc_nulls_last()))
 
@@ -104,45 +131,45 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str, state_dir: st
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, state_dir: str | None = None
                            ) -> DataFrame:
     """Monthly live revenue and orders kept current as headers and lines
-    stream in, in either order.  Each batch merges its rows, finds the months
-    it touches and rewrites just those months' totals from the stored rows;
-    the result holds the latest totals per month."""
+    stream in, in either order.  Both streams feed one state-store
+    aggregation keyed by (kind, id) that keeps the earliest landed row; each
+    batch stores the rows it changed, finds the months of every order it
+    touched and rewrites just those months' totals from the stored rows.
+    The result holds the latest totals per month."""
     root = state_dir or stream_root(spark, "monthly_revenue", data_dir)
-    headers = KeptRows(spark, f"{root}/headers", "order_id", LANDED["order_headers"])
-    lines = KeptRows(spark, f"{root}/lines", "order_item_id", LANDED["order_lines"])
-    h_cols, l_cols = LANDED["order_headers"].fieldNames(), LANDED["order_lines"].fieldNames()
-
+    h_type, l_type = LANDED["order_headers"], LANDED["order_lines"]
     h = landed_stream(spark, data_dir, "order_headers").select(
-        F.lit("h").alias("kind"), F.struct(*h_cols).alias("h"),
-        F.lit(None).cast(LANDED["order_lines"]).alias("l"))
+        F.lit("h").alias("kind"), F.col("order_id").alias("id"), *LANDING_ORDER,
+        F.struct(*h_type.fieldNames()).alias("h"), F.lit(None).cast(l_type).alias("l"))
     ln = landed_stream(spark, data_dir, "order_lines").select(
-        F.lit("l").alias("kind"), F.lit(None).cast(LANDED["order_headers"]).alias("h"),
-        F.struct(*l_cols).alias("l"))
+        F.lit("l").alias("kind"), F.col("order_item_id").alias("id"), *LANDING_ORDER,
+        F.lit(None).cast(h_type).alias("h"), F.struct(*l_type.fieldNames()).alias("l"))
+    earliest = (h.unionByName(ln).groupBy("kind", "id")
+                .agg(F.min(F.struct(*LANDING_ORDER, "h", "l")).alias("row"))
+                .select("kind", "row.h", "row.l"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        new_h = headers.merge(batch.where("kind = 'h'").select("h.*"), epoch)
-        new_l = lines.merge(batch.where("kind = 'l'").select("l.*"), epoch)
-        orders = clean_orders(headers.read())
-        # Months of every order the batch mentions, new rows or not, so a
-        # replayed batch recomputes the same months.
-        touched = (batch.select(F.coalesce("h.order_id", "l.order_id").alias("order_id"))
-                   .join(orders.select("order_id", order_month("order_date").alias("order_month")),
-                         "order_id").select("order_month").distinct())
-        live = orders.where(is_live()).select("order_id", order_month("order_date")
-                                              .alias("order_month"))
-        totals = (clean_order_lines(lines.read()).join(live, "order_id")
-                  .join(touched, "order_month", "left_semi")
+        batch.where("kind = 'h'").select("h.*").write.mode("append").parquet(
+            f"{root}/headers/epoch={epoch}")
+        batch.where("kind = 'l'").select("l.*").write.mode("append").parquet(
+            f"{root}/lines/epoch={epoch}")
+        orders = clean_orders(_kept(spark, f"{root}/headers", "order_headers", "order_id"))
+        touched_ids = batch.select(F.coalesce("h.order_id", "l.order_id").alias("order_id"))
+        months = (orders.join(touched_ids, "order_id", "left_semi")
+                  .select(order_month("order_date").alias("order_month")).distinct())
+        live = orders.where(is_live()).select("order_id",
+                                              order_month("order_date").alias("order_month"))
+        lines = clean_order_lines(_kept(spark, f"{root}/lines", "order_lines", "order_item_id"))
+        totals = (lines.join(live, "order_id").join(months, "order_month", "left_semi")
                   .groupBy("order_month").agg(F.sum("line_total").alias("revenue"),
                                               F.count_distinct("order_id").alias("orders")))
         totals.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(
             f"{root}/result/batch={epoch}")
-        for df in (new_h, new_l, batch):
-            df.unpersist()
+        batch.unpersist()
 
-    _run(h.unionByName(ln), root, handle)
+    _run(earliest, root, handle, mode="update")
     result = spark.read.parquet(f"{root}/result")
-    from pyspark.sql import Window
     latest = Window.partitionBy("order_month").orderBy(F.col("epoch").desc())
     return (result.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
             .select("order_month", F.round("revenue", 2).cast("decimal(38,2)").alias("revenue"),

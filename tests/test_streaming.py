@@ -59,3 +59,59 @@ def test_incremental_refresh_resumes_after_a_stop(spark, data_root):
     assert _rows(resumed.clean().order_items) == _rows(t.order_items)
     from ledgerline.operators.sales import sales_fact
     assert resumed.fact().count() == sales_fact(t).count()
+
+
+def _split_landing(spark, data_dir, tables, parts):
+    """Copy each landed table into a folder of ``parts`` files by landing
+    time, so a stream sees several micro-batches in landing order."""
+    import os
+    from pyspark.sql import functions as F
+
+    out = tempfile.mkdtemp(prefix="landing-")
+    lt = landed_tables(spark, data_dir)
+    for table in tables:
+        df = getattr(lt, table)
+        ordered = df.withColumn("_t", F.col("ingested_at").cast("timestamp").cast("long"))
+        bounds = ordered.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
+        lows = [None, *bounds]
+        highs = [*bounds, None]
+        for i, (lo, hi) in enumerate(zip(lows, highs)):
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (F.col("_t") > lo)
+            if hi is not None:
+                cond = cond & (F.col("_t") <= hi)
+            folder = os.path.join(out, f"stage{i}", f"{table}.parquet")
+            ordered.where(cond).drop("_t").coalesce(1).write.parquet(folder)
+    return out
+
+
+def test_streams_resume_across_landing_batches(spark, data_root):
+    import os
+    import shutil
+
+    tables = ["order_headers", "order_lines"]
+    staged = _split_landing(spark, f"{data_root}/sf0.001", tables, 3)
+    landing = tempfile.mkdtemp(prefix="landing-now-")
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    for t in tables:
+        os.makedirs(os.path.join(landing, f"{t}.parquet"))
+
+    def land(stage):
+        for t in tables:
+            src = os.path.join(staged, f"stage{stage}", f"{t}.parquet")
+            for f in os.listdir(src):
+                if f.endswith(".parquet"):
+                    shutil.copy(os.path.join(src, f),
+                                os.path.join(landing, f"{t}.parquet", f"s{stage}-{f}"))
+
+    land(0)
+    land(1)
+    jobs.stream_monthly_revenue(spark, landing, os.path.join(state, "m")).collect()
+    jobs.stream_clean_order_lines(spark, landing, os.path.join(state, "l")).collect()
+    land(2)
+    got_m = _rows(jobs.stream_monthly_revenue(spark, landing, os.path.join(state, "m")))
+    got_l = _rows(jobs.stream_clean_order_lines(spark, landing, os.path.join(state, "l")))
+    t = clean_tables(spark, f"{data_root}/sf0.001")
+    assert got_m == _rows(business.monthly_revenue(t))
+    assert got_l == _rows(t.order_items)
