@@ -157,6 +157,9 @@ def load_with_validation(spark: SparkSession, t: CleanTables, database: str = "l
 
 
 def load_with_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the clean tables (keys, required columns and domains block;
+    references are reported) and load them as typed tables only if nothing
+    blocks; one row per check with its violations and the load outcome."""
     return load_with_validation(spark, clean_tables(spark, data_dir))
 
 
@@ -185,6 +188,8 @@ def export_report_datasets(spark: SparkSession, t: CleanTables, fmt: str = "parq
 
 
 def export_report_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six workbook datasets (KPI cards, report fact, monthly,
+    products, customers, reps) and return the row count written for each."""
     return export_report_datasets(spark, clean_tables(spark, data_dir))
 
 
@@ -198,4 +203,6 @@ def monthly_json_feed(spark: SparkSession, t: CleanTables) -> DataFrame:
 
 
 def monthly_json_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly revenue, profit and order feed as JSON records and
+    return it as read back."""
     return monthly_json_feed(spark, clean_tables(spark, data_dir))
