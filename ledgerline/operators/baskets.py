@@ -20,8 +20,10 @@ from ledgerline.operators.sales import live_lines
 
 def baskets(t: CleanTables) -> DataFrame:
     """One row per live order with lines: ``items``, its distinct non-NULL
-    product ids (bounded by the catalogue, however large the order)."""
-    lines = live_lines(t).where(F.col("product_id").isNotNull())
+    product ids (bounded by the catalogue, however large the order).  An
+    order whose lines all lack a product id is an empty basket and still
+    counts among the baskets."""
+    lines = live_lines(t)
     return (lines.select("order_id", "product_id").distinct()
             .groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items")))
 

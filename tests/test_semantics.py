@@ -128,3 +128,23 @@ def test_totals_rows_sum_rounded_rows(spark):
     assert rows[-1].month == "TOTAL" and rows[-1].revenue == Decimal("10.00")
     reps = reports.report_employees_total(t).collect()
     assert reps[-1].employee == "TOTAL" and reps[-1].region is None
+
+
+def test_orders_without_product_ids_still_count_as_baskets(spark):
+    from ledgerline.plans import products
+    dims = default_dims()
+    dims["products"] = [dict(product_id="P1"), dict(product_id="P2")]
+    t = clean(spark, **dims,
+              order_headers=[dict(order_id=o) for o in ("O1", "O2", "O3", "O4")],
+              order_lines=[dict(order_item_id="A1", order_id="O1", product_id="P1"),
+                           dict(order_item_id="A2", order_id="O1", product_id="P2"),
+                           dict(order_item_id="B1", order_id="O2", product_id="P1"),
+                           dict(order_item_id="C1", order_id="O3", product_id="P2"),
+                           dict(order_item_id="D1", order_id="O4", product_id=None)])
+    pairs = {(r.product_a, r.product_b): r for r in products.product_pairs(t, 0.25).collect()}
+    assert pairs[("P1", "P2")].support_pct == Decimal("25.00")
+    assert pairs[("P1", "P2")].confidence_pct == Decimal("50.00")
+    sets = {tuple(r["items"]): r.support_pct
+            for r in products.frequent_product_sets(t, 0.25).collect()}
+    assert sets == {("P1",): Decimal("50.00"), ("P2",): Decimal("50.00"),
+                    ("P1", "P2"): Decimal("25.00")}
