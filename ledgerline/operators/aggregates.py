@@ -8,7 +8,6 @@ per-group aggregates) and each group's share of the total.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import share_of_total
 

@@ -15,14 +15,14 @@ from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.ranking import ranked_order, share_of_total, top_k
 from ledgerline.operators.sales import live_orders, order_sales, slice_sales
 from ledgerline.plans.business import (category_margin, category_totals, city_totals,
-                                       customer_group_totals, monthly_revenue, monthly_totals,
+                                       customer_group_totals, monthly_revenue,
                                        product_totals, top_cities, top_products, growth_pct,
                                        CUSTOMER_LABELS)
 from ledgerline.plans.eda import eda_revenue_by_region
 from ledgerline.plans.common import on_clean_tables
 
+# Customer types that get their own dashboard slice.
 SLICE_TYPES = ("Wholesale", "Retail")
-CUSTOMER_TYPES_ALL = None
 
 
 def _slice_orders(t: CleanTables) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import normalize_city
 from ledgerline.operators.cleaning import CleanTables, cleaning_audit
 from ledgerline.operators.sampling import sample_exact
-from ledgerline.operators.validation import (checks_by_table, null_count, orphan_counts,
-                                             outside_domain, surplus_keys)
+from ledgerline.operators.validation import null_count, orphan_counts, surplus_keys
 from ledgerline.plans.common import on_clean_tables, on_landed_tables
 from ledgerline.schemas import CUSTOMER_TYPES, ORDER_STATUSES
 from ledgerline.sources.landed import LandedTables

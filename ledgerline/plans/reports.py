@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money, ratio
-from ledgerline.functions.pricing import line_profit
 from ledgerline.operators.cleaning import CleanTables
-from ledgerline.operators.ranking import ranked_order
-from ledgerline.operators.sales import live_lines, order_sales, report_fact
+from ledgerline.operators.ranking import ranked_order, top_k
+from ledgerline.operators.sales import order_sales, report_fact
 from ledgerline.plans.business import (CUSTOMER_LABELS, customer_group_totals,
                                        monthly_totals, product_totals)
-from ledgerline.operators.ranking import top_k
 from ledgerline.plans.common import on_clean_tables
 
 TOTAL = "TOTAL"

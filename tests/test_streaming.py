@@ -4,7 +4,7 @@ run with nothing new changes nothing."""
 import tempfile
 
 from ledgerline.operators.cleaning import clean_customers, clean_order_lines
-from ledgerline.plans import business, quality
+from ledgerline.plans import business
 from ledgerline.plans.common import clean_tables, landed_tables
 from ledgerline.streaming import jobs
 from ledgerline.streaming.refresh import IncrementalRefresh
