@@ -76,3 +76,35 @@ def test_csv_round_trip_keeps_padding_and_nulls(spark):
     got = {r.customer_id: r for r in back.collect()}
     assert got["C1"].city == "  Pune " and got["C1"].credit_terms_days is None
     assert got["C2"].state is None
+
+
+def test_catalog_table_replace_and_append_by_name(spark):
+    import uuid
+
+    from ledgerline.schemas import CLEAN
+    from ledgerline.sources.files import table_append, table_create_replace
+
+    name = "t_" + uuid.uuid4().hex[:8]
+    location = os.path.join(tempfile.mkdtemp(prefix="tbl-"), "customers")
+    table_create_replace(spark, name, CLEAN["customers"], location)
+    rows = spark.createDataFrame([("C9", "Made-up Traders", "Retail")],
+                                 "customer_id string, customer_name string, customer_type string")
+    table_append(rows, name, defaults={"credit_terms_days": 0})
+    got = spark.table(name).collect()
+    assert len(got) == 1 and got[0].credit_terms_days == 0 and got[0].city is None
+    table_create_replace(spark, name, CLEAN["customers"],
+                         os.path.join(tempfile.mkdtemp(prefix="tbl-"), "customers"))
+    assert spark.table(name).count() == 0
+
+
+def test_inferred_csv_reads_terms_as_numbers(spark):
+    from ledgerline.sources.files import csv_scan_inferred
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = os.path.join(folder, "customers.csv")
+    with open(path, "w") as f:
+        # Made-up rows: a whole-number term, a decimal term and an empty one.
+        f.write("customer_id,credit_terms_days\nC1,30\nC2,15.0\nC3,\n")
+    df = csv_scan_inferred(spark, path)
+    assert dict(df.dtypes)["credit_terms_days"] == "double"
+    assert [r.credit_terms_days for r in df.orderBy("customer_id").collect()] == [30.0, 15.0, None]
