@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import order_month
@@ -131,47 +131,62 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str,
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, state_dir: str | None = None
                            ) -> DataFrame:
     """Monthly live revenue and orders kept current as headers and lines
-    stream in, in either order.  Both streams feed one state-store
-    aggregation keyed by (kind, id) that keeps the earliest landed row; each
-    batch stores the rows it changed, finds the months of every order it
-    touched and rewrites just those months' totals from the stored rows.
-    The result holds the latest totals per month."""
+    stream in, in either order.
+
+    Headers and cleaned lines are merged into one stream keyed by order id;
+    per-order state (``order_state.order_deltas``) keeps the earliest header
+    and the earliest row of each line and emits only the change each batch
+    makes to its orders' monthly contribution.  Each batch writes its
+    changes under a fresh attempt folder and then a commit marker; reading
+    sums the changes of one committed attempt per batch, so a replayed batch
+    is never counted twice and no row is dropped for lateness."""
+    import uuid
+
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from ledgerline.functions import line_total, parse_iso_date
+    from ledgerline.streaming.order_state import DELTA_SCHEMA, STATE_SCHEMA, order_deltas
+
     root = state_dir or stream_root(spark, "monthly_revenue", data_dir)
-    h_type, l_type = LANDED["order_headers"], LANDED["order_lines"]
-    h = landed_stream(spark, data_dir, "order_headers").select(
-        F.lit("h").alias("kind"), F.col("order_id").alias("id"), *LANDING_ORDER,
-        F.struct(*h_type.fieldNames()).alias("h"), F.lit(None).cast(l_type).alias("l"))
-    ln = landed_stream(spark, data_dir, "order_lines").select(
-        F.lit("l").alias("kind"), F.col("order_item_id").alias("id"), *LANDING_ORDER,
-        F.lit(None).cast(h_type).alias("h"), F.struct(*l_type.fieldNames()).alias("l"))
-    earliest = (h.unionByName(ln).groupBy("kind", "id")
-                .agg(F.min(F.struct(*LANDING_ORDER, "h", "l")).alias("row"))
-                .select("kind", "row.h", "row.l"))
+    common = ["order_id", "kind", "order_item_id", "ingested_at", "source_file", "line_no",
+              "order_month", "live", "line_total"]
+    headers = landed_stream(spark, data_dir, "order_headers").select(
+        "order_id", F.lit("h").alias("kind"), F.lit(None).cast("string").alias("order_item_id"),
+        *LANDING_ORDER, order_month(parse_iso_date("order_date")).alias("order_month"),
+        is_live().alias("live"), F.lit(None).cast("decimal(12,2)").alias("line_total"))
+    lines = (landed_stream(spark, data_dir, "order_lines")
+             .where(F.col("order_id").isNotNull())
+             .select("order_id", F.lit("l").alias("kind"), "order_item_id", *LANDING_ORDER,
+                     F.lit(None).cast("string").alias("order_month"),
+                     F.lit(None).cast("boolean").alias("live"),
+                     line_total(F.abs("quantity"), F.col("unit_price").cast("decimal(10,2)"),
+                                F.col("discount_pct").cast("decimal(5,3)")).alias("line_total")))
+    deltas = (headers.select(*common).unionByName(lines.select(*common))
+              .groupBy("order_id")
+              .applyInPandasWithState(order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append",
+                                      GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        batch.where("kind = 'h'").select("h.*").write.mode("append").parquet(
-            f"{root}/headers/epoch={epoch}")
-        batch.where("kind = 'l'").select("l.*").write.mode("append").parquet(
-            f"{root}/lines/epoch={epoch}")
-        orders = clean_orders(_kept(spark, f"{root}/headers", "order_headers", "order_id"))
-        touched_ids = batch.select(F.coalesce("h.order_id", "l.order_id").alias("order_id"))
-        months = (orders.join(touched_ids, "order_id", "left_semi")
-                  .select(order_month("order_date").alias("order_month")).distinct())
-        live = orders.where(is_live()).select("order_id",
-                                              order_month("order_date").alias("order_month"))
-        lines = clean_order_lines(_kept(spark, f"{root}/lines", "order_lines", "order_item_id"))
-        totals = (lines.join(live, "order_id").join(months, "order_month", "left_semi")
-                  .groupBy("order_month").agg(F.sum("line_total").alias("revenue"),
-                                              F.count_distinct("order_id").alias("orders")))
-        totals.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(
-            f"{root}/result/batch={epoch}")
-        batch.unpersist()
-
-    _run(earliest, root, handle, mode="update")
-    result = spark.read.parquet(f"{root}/result")
-    latest = Window.partitionBy("order_month").orderBy(F.col("epoch").desc())
-    return (result.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-            .select("order_month", F.round("revenue", 2).cast("decimal(38,2)").alias("revenue"),
+        attempt = uuid.uuid4().hex
+        batch.write.mode("append").parquet(f"{root}/deltas/epoch={epoch}/attempt={attempt}")
+        spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string") \
+             .write.mode("append").parquet(f"{root}/commits")
+
+    _run(deltas, root, handle)
+    try:
+        changes = spark.read.parquet(f"{root}/deltas")
+        commits = spark.read.parquet(f"{root}/commits")
+    except AnalysisException:
+        return spark.createDataFrame([], "order_month string, revenue decimal(38,2), "
+                                         "orders bigint")
+    first = commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    totals = (changes.join(first, ["epoch", "attempt"], "left_semi")
+              .groupBy("order_month").agg(F.sum("revenue").alias("revenue"),
+                                          F.sum("priced").alias("priced"),
+                                          F.sum("orders").alias("orders")))
+    return (totals.where(F.col("orders") > 0)
+            .select("order_month",
+                    F.when(F.col("priced") > 0, F.round("revenue", 2))
+                     .cast("decimal(38,2)").alias("revenue"),
                     F.col("orders").cast("bigint"))
             .orderBy("order_month"))

@@ -115,3 +115,49 @@ def test_streams_resume_across_landing_batches(spark, data_root):
     t = clean_tables(spark, f"{data_root}/sf0.001")
     assert got_m == _rows(business.monthly_revenue(t))
     assert got_l == _rows(t.order_items)
+
+
+def test_landing_key_orders_like_the_landing_columns():
+    from datetime import datetime
+
+    from ledgerline.streaming.order_state import landing_key
+
+    whole = landing_key(datetime(2024, 1, 1, 10, 0, 0), "b.csv", 2)
+    later = landing_key(datetime(2024, 1, 1, 10, 0, 0, 500000), "a.csv", 1)
+    same_time = landing_key(datetime(2024, 1, 1, 10, 0, 0), "b.csv", 10)
+    assert whole < later and whole < same_time
+
+
+def test_monthly_stream_follows_the_earliest_header_whatever_arrives_first(spark):
+    import os
+    import shutil
+    from datetime import datetime
+
+    from ledgerline.schemas import LANDED
+    from builders import rows_for
+
+    landing = tempfile.mkdtemp(prefix="landing-odd-")
+    t_early, t_late = datetime(2024, 3, 2, 8, 0, 0), datetime(2024, 3, 9, 8, 0, 0)
+
+    def land(table, rows, name):
+        df = spark.createDataFrame(rows_for(table, rows), LANDED[table]).coalesce(1)
+        folder = tempfile.mkdtemp(prefix="part-")
+        df.write.mode("overwrite").parquet(os.path.join(folder, "x"))
+        target = os.path.join(landing, f"{table}.parquet")
+        os.makedirs(target, exist_ok=True)
+        for f in os.listdir(os.path.join(folder, "x")):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(folder, "x", f), os.path.join(target, f"{name}.parquet"))
+
+    # Made-up rows: the line lands first, then a cancelled copy of its header
+    # that landed late, then (in a later file) the earlier, delivered copy.
+    land("order_lines", [dict(order_item_id="L1", order_id="O1", unit_price=10.0,
+                              ingested_at=t_late)], "a")
+    land("order_headers", [dict(order_id="O1", order_status="Cancelled", order_date="2024-03-01",
+                                ingested_at=t_late, source_file="late.csv")], "a")
+    state = tempfile.mkdtemp(prefix="stream-")
+    assert jobs.stream_monthly_revenue(spark, landing, state).collect() == []
+    land("order_headers", [dict(order_id="O1", order_status="Delivered", order_date="2024-03-01",
+                                ingested_at=t_early, source_file="early.csv")], "b")
+    rows = jobs.stream_monthly_revenue(spark, landing, state).collect()
+    assert [(r.order_month, str(r.revenue), r.orders) for r in rows] == [("2024-03", "10.00", 1)]
