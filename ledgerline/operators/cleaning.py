@@ -9,8 +9,6 @@ its copies, to the reducer.  Everything else is per-row projection.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,29 +118,46 @@ def clean_products(landed: DataFrame) -> DataFrame:
                            for c in ("unit_cost", "retail_price", "wholesale_price")])
 
 
-@dataclass(frozen=True)
 class CleanTables:
     """The five clean tables: customers, employees, products, orders and
-    order_items (the clean order lines)."""
+    order_items (the clean order lines).
+
+    Built from DataFrames, or with ``from_landed``, in which case each clean
+    table is planned on first use and then reused, so a job plans only the
+    cleaning it needs.
+    """
 
-    customers: DataFrame
-    employees: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
+    NAMES = tuple(CLEAN)
+    _SOURCES = {"customers": ("customers", clean_customers),
+                "employees": ("employees", clean_employees),
+                "products": ("products", clean_products),
+                "orders": ("order_headers", clean_orders),
+                "order_items": ("order_lines", clean_order_lines)}
+
+    def __init__(self, customers=None, employees=None, products=None, orders=None,
+                 order_items=None, *, landed: LandedTables | None = None):
+        self._frames = dict(customers=customers, employees=employees, products=products,
+                            orders=orders, order_items=order_items)
+        self._landed = landed
 
     @classmethod
     def from_landed(cls, landed: LandedTables) -> "CleanTables":
-        return cls(
-            customers=clean_customers(landed.customers),
-            employees=clean_employees(landed.employees),
-            products=clean_products(landed.products),
-            orders=clean_orders(landed.order_headers),
-            order_items=clean_order_lines(landed.order_lines),
-        )
+        return cls(landed=landed)
+
+    def _get(self, name: str) -> DataFrame:
+        if self._frames[name] is None and self._landed is not None:
+            source, clean = self._SOURCES[name]
+            self._frames[name] = clean(getattr(self._landed, source))
+        return self._frames[name]
+
+    customers = property(lambda self: self._get("customers"))
+    employees = property(lambda self: self._get("employees"))
+    products = property(lambda self: self._get("products"))
+    orders = property(lambda self: self._get("orders"))
+    order_items = property(lambda self: self._get("order_items"))
 
     def items(self):
-        return [(name, getattr(self, name)) for name in CLEAN]
+        return [(name, self._get(name)) for name in self.NAMES]
 
 
 def cleaning_audit(landed: LandedTables) -> DataFrame:

@@ -7,8 +7,6 @@ pass over the files and keeps column types stable whatever the writer chose.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import LANDED
@@ -23,19 +21,37 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED[name]).parquet(table_path(data_dir, name))
 
 
-@dataclass(frozen=True)
 class LandedTables:
-    """Landed customers, employees, products, order headers and order lines."""
+    """Landed customers, employees, products, order headers and order lines.
+
+    Built from DataFrames, or with ``read`` from a data folder, in which case
+    each table is read on first use: a job pays for listing and reading only
+    the tables it touches.
+    """
+
+    NAMES = tuple(LANDED)
 
-    customers: DataFrame
-    employees: DataFrame
-    products: DataFrame
-    order_headers: DataFrame
-    order_lines: DataFrame
+    def __init__(self, customers=None, employees=None, products=None, order_headers=None,
+                 order_lines=None, *, spark: SparkSession | None = None,
+                 data_dir: str | None = None):
+        self._frames = dict(customers=customers, employees=employees, products=products,
+                            order_headers=order_headers, order_lines=order_lines)
+        self._spark, self._data_dir = spark, data_dir
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "LandedTables":
-        return cls(**{name: read_landed(spark, data_dir, name) for name in LANDED})
+        return cls(spark=spark, data_dir=data_dir)
+
+    def _get(self, name: str) -> DataFrame:
+        if self._frames[name] is None and self._data_dir is not None:
+            self._frames[name] = read_landed(self._spark, self._data_dir, name)
+        return self._frames[name]
+
+    customers = property(lambda self: self._get("customers"))
+    employees = property(lambda self: self._get("employees"))
+    products = property(lambda self: self._get("products"))
+    order_headers = property(lambda self: self._get("order_headers"))
+    order_lines = property(lambda self: self._get("order_lines"))
 
     def items(self):
-        return [(name, getattr(self, name)) for name in LANDED]
+        return [(name, self._get(name)) for name in self.NAMES]
