@@ -45,6 +45,34 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Target bytes per task for scans and shuffle partitions: large enough to
+# keep task overhead small, small enough to sort and aggregate in memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, executor_cores: int = 4, executors: int = 1000,
+                     target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Spark settings sized for an input of ``input_bytes``.
+
+    Scans split into ``target_bytes`` tasks; the initial shuffle width
+    covers the input at that size (at least two waves of the cluster's
+    cores) and AQE coalesces small partitions and splits skewed ones at
+    runtime.  Broadcast joins stay limited to small, runtime-measured sides.
+    """
+    cores = executor_cores * executors
+    partitions = max(2 * cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, written tables and stream state.
 

@@ -108,3 +108,12 @@ def test_inferred_csv_reads_terms_as_numbers(spark):
     df = csv_scan_inferred(spark, path)
     assert dict(df.dtypes)["credit_terms_days"] == "double"
     assert [r.credit_terms_days for r in df.orderBy("customer_id").collect()] == [30.0, 15.0, None]
+
+
+def test_cluster_settings_cover_the_input():
+    from ledgerline.session import cluster_settings
+
+    big = cluster_settings(100 * 1024 ** 4, executor_cores=4, executors=1000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
+    small = cluster_settings(10 * 1024 ** 2, executor_cores=8, executors=1)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
