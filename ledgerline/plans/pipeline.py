@@ -24,7 +24,7 @@ from ledgerline.plans.common import clean_tables
 from ledgerline.plans.reports import (report_customers, report_employees, report_kpi_cards,
                                       report_monthly, report_products)
 from ledgerline.schemas import CLEAN, CUSTOMER_TYPES, ORDER_STATUSES
-from ledgerline.session import run_folder
+from ledgerline.session import run_folder, work_dir
 from ledgerline.sources.files import read_back, table_create_replace
 from ledgerline.sources.landed import read_landed
 
@@ -148,7 +148,8 @@ def load_with_validation(spark: SparkSession, t: CleanTables, database: str = "l
     checks = spark.read.parquet(checks_path)
     loaded = checks.where(F.col("blocking") & (F.col("violations") > 0)).limit(1).count() == 0
     if loaded:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+                  f"LOCATION '{work_dir(spark)}/catalog/{database}'")
         for key in CLEAN:
             table_create_replace(spark, f"{database}.{LOAD_TABLE_NAMES[key]}", CLEAN[key],
                                  f"{root}/{key}")
