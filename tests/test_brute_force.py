@@ -18,9 +18,9 @@ from ledgerline.plans import approx, customers, products, quality
 from ledgerline.plans.common import clean_tables
 
 
-@pytest.fixture(scope="module")
-def tables(spark, data_root):
-    return clean_tables(spark, f"{data_root}/sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(spark, data_root, request):
+    return clean_tables(spark, f"{data_root}/{request.param}")
 
 
 @pytest.fixture(scope="module")
