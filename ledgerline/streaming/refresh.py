@@ -60,15 +60,27 @@ class IncrementalRefresh:
             order_items=clean_order_lines(self.kept["order_lines"].read()))
 
     def run_once(self, files_per_run: int) -> bool:
-        """Process the next ``files_per_run`` pending files; False when none."""
-        nxt = [r.source_file for r in self.pending_files()
-               .orderBy("first_landed", "source_file").limit(files_per_run).collect()]
-        if not nxt:
+        """Process the next ``files_per_run`` pending files; False when none.
+
+        The run's files are chosen and kept as a DataFrame (ranked by first
+        landing time with a distributed sort and checkpointed), and landed
+        rows are semi-joined to it, so file names never pass through the
+        driver however many files a run takes."""
+        from ledgerline.operators.ranking import global_positions
+        from ledgerline.session import work_dir
+
+        work_dir(self.spark)
+        ranked = global_positions(self.pending_files(),
+                                  [F.col("first_landed").asc(), F.col("source_file").asc()],
+                                  "_pos")
+        batch = ranked.where(F.col("_pos") <= files_per_run).select("source_file") \
+                      .checkpoint(eager=True)
+        if batch.isEmpty():
             return False
         run = self.done_files().agg(F.coalesce(F.max("run"), F.lit(0))).first()[0] + 1
         touched = []
         for name, kept in self.kept.items():
-            rows = getattr(self.landed, name).where(F.col("source_file").isin(nxt))
+            rows = getattr(self.landed, name).join(batch, "source_file", "left_semi")
             kept.merge(rows, run).unpersist()
             if name == "customers":
                 touched.append(self.clean().orders.join(rows.select("customer_id"), "customer_id",
@@ -80,8 +92,9 @@ class IncrementalRefresh:
             f"{self.root}/fact_touched/run={run}")
         (sales_fact(self.clean()).join(orders, "order_id", "left_semi")
          .write.mode("append").parquet(f"{self.root}/fact/run={run}"))
-        (self.spark.createDataFrame([(f, run) for f in nxt], "source_file string, run int")
-         .write.mode("append").parquet(f"{self.root}/progress"))
+        # Recording the files is the commit point of the run.
+        batch.withColumn("run", F.lit(run).cast("int")).write.mode("append").parquet(
+            f"{self.root}/progress")
         return True
 
     def fact(self) -> DataFrame:
