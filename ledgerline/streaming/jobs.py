@@ -26,7 +26,9 @@ from ledgerline.schemas import LANDED, LANDING_ORDER
 from ledgerline.session import work_dir
 
 FILES_PER_BATCH = 1
-STATE_VERSION = "v2"
+# Part of every stream's state folder name.  Change it whenever a stream's
+# plan or state layout changes, so a new plan never resumes old state.
+STATE_VERSION = "v3"
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
