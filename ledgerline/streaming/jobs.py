@@ -146,9 +146,16 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str, state_dir: str |
 
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    from pyspark import cloudpickle
+
     from ledgerline.functions import line_total, parse_iso_date
+    from ledgerline.streaming import order_state
     from ledgerline.streaming.order_state import DELTA_SCHEMA, STATE_SCHEMA, order_deltas
 
+    # Ship the per-order state function with the task rather than by
+    # reference, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(order_state)
+
     root = state_dir or stream_root(spark, "monthly_revenue", data_dir)
     common = ["order_id", "kind", "order_item_id", "ingested_at", "source_file", "line_no",
               "order_month", "live", "line_total"]

@@ -59,13 +59,11 @@ class IncrementalRefresh:
             orders=clean_orders(self.kept["order_headers"].read()),
             order_items=clean_order_lines(self.kept["order_lines"].read()))
 
-    def run_once(self, files_per_run: int) -> bool:
-        """Process the next ``files_per_run`` pending files; False when none.
-
-        The run's files are chosen and kept as a DataFrame (ranked by first
-        landing time with a distributed sort and checkpointed), and landed
-        rows are semi-joined to it, so file names never pass through the
-        driver however many files a run takes."""
+    def plan_runs(self, files_per_run: int) -> DataFrame:
+        """Assign every pending file a run number (1, 2, ...) in landing
+        order, ``files_per_run`` files per run, with one distributed ranking;
+        the plan is checkpointed so every run sees the same assignment and
+        file names never pass through the driver."""
         from ledgerline.operators.ranking import global_positions
         from ledgerline.session import work_dir
 
@@ -73,28 +71,47 @@ class IncrementalRefresh:
         ranked = global_positions(self.pending_files(),
                                   [F.col("first_landed").asc(), F.col("source_file").asc()],
                                   "_pos")
-        batch = ranked.where(F.col("_pos") <= files_per_run).select("source_file") \
-                      .checkpoint(eager=True)
+        return (ranked.select("source_file",
+                              F.ceil(F.col("_pos") / files_per_run).cast("int").alias("slot"))
+                .checkpoint(eager=True))
+
+    def run_once(self, batch: DataFrame) -> bool:
+        """Merge the landed rows of the files in ``batch`` (column
+        ``source_file``), rebuild the fact rows of the orders they touch and
+        record the files as done; False when ``batch`` is empty."""
         if batch.isEmpty():
             return False
         run = self.done_files().agg(F.coalesce(F.max("run"), F.lit(0))).first()[0] + 1
-        touched = []
+        touched, held = [], []
+        files = F.broadcast(batch.select("source_file")) if batch.count() <= 100_000 \
+            else batch.select("source_file")
         for name, kept in self.kept.items():
-            rows = getattr(self.landed, name).join(batch, "source_file", "left_semi")
+            # The run's rows feed the merge and the touched orders; keep them.
+            rows = getattr(self.landed, name).join(files, "source_file", "left_semi").persist()
+            held.append(rows)
             kept.merge(rows, run).unpersist()
             if name == "customers":
                 touched.append(self.clean().orders.join(rows.select("customer_id"), "customer_id",
                                                         "left_semi").select("order_id"))
             else:
                 touched.append(rows.select("order_id"))
-        orders = reduce(DataFrame.unionByName, touched).distinct()
+        orders = reduce(DataFrame.unionByName, touched).distinct().persist()
         orders.withColumn("run", F.lit(run)).write.mode("append").parquet(
             f"{self.root}/fact_touched/run={run}")
-        (sales_fact(self.clean()).join(orders, "order_id", "left_semi")
-         .write.mode("append").parquet(f"{self.root}/fact/run={run}"))
+        # The fact rows of the touched orders: restrict lines and orders to
+        # those ids before the joins rather than building the whole fact.
+        t = self.clean()
+        touched_tables = CleanTables(
+            t.customers, t.employees, t.products,
+            t.orders.join(orders, "order_id", "left_semi"),
+            t.order_items.join(orders, "order_id", "left_semi"))
+        sales_fact(touched_tables).write.mode("append").parquet(f"{self.root}/fact/run={run}")
+        held.append(orders)
         # Recording the files is the commit point of the run.
-        batch.withColumn("run", F.lit(run).cast("int")).write.mode("append").parquet(
-            f"{self.root}/progress")
+        batch.select("source_file").withColumn("run", F.lit(run).cast("int")) \
+             .write.mode("append").parquet(f"{self.root}/progress")
+        for rows in held:
+            rows.unpersist()
         return True
 
     def fact(self) -> DataFrame:
@@ -105,9 +122,17 @@ class IncrementalRefresh:
         return rows.join(latest, ["order_id", "run"], "left_semi").drop("run")
 
     def refresh(self, files_per_run: int, max_runs: int | None = None) -> int:
+        """Process pending files in runs of ``files_per_run``; return the
+        number of runs done.  Stopping between runs loses nothing: the next
+        refresh plans the remaining files again."""
+        plan = self.plan_runs(files_per_run)
+        slots = plan.agg(F.max("slot")).first()[0] or 0
         runs = 0
-        while (max_runs is None or runs < max_runs) and self.run_once(files_per_run):
-            runs += 1
+        for slot in range(1, slots + 1):
+            if max_runs is not None and runs >= max_runs:
+                break
+            if self.run_once(plan.where(F.col("slot") == slot)):
+                runs += 1
         return runs
 
     def kept_counts(self) -> DataFrame:
