@@ -1,16 +1,19 @@
 """A stored table holding the earliest landed row per key.
 
-Rows are appended to one folder per batch (``epoch=<n>``) and never
-rewritten.  A batch adds a row when its key is new or when it sorts
-earlier, by landing order, than the row stored for that key; reading keeps
-the earliest row per key.  Replaying a batch after a failure therefore
-adds nothing new, and a half-written batch is invisible because Spark's
-file commit publishes a folder's files only when its job succeeds.
+The rows live in a folder registered as a catalog table bucketed by key.
+A merge adds a row when its key is new or when it sorts earlier, by landing
+order, than the row stored for that key; reading keeps the earliest row per
+key.  Because the table is bucketed by key, reading and keep-first run on
+the stored files without a shuffle, and a merge shuffles only the incoming
+rows.  Rows are only appended: merging the same rows again adds nothing,
+and a half-written append is invisible because Spark's file commit
+publishes files only when the write succeeds.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,34 +22,44 @@ from ledgerline.operators.cleaning import keep_first
 from ledgerline.schemas import LANDING_ORDER
 
 
-class KeptRows:
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType):
-        self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), key, schema
+# Buckets of a stored table.  The count is part of the folder name, so files
+# written with one count are never read with another; pick it for the data
+# size when a table is first created (each bucket file should hold about
+# one task's worth of rows).
+DEFAULT_BUCKETS = 64
 
-    def _stored(self) -> DataFrame:
-        try:
-            df = self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
-        return df.select(*self.schema.fieldNames())
+
+class KeptRows:
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType,
+                 buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.key, self.schema = spark, key, schema
+        self.buckets = buckets
+        self.path = f"{path.rstrip('/')}-b{buckets}"
+        self.table = "kept_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet "
+                  f"CLUSTERED BY (`{key}`) INTO {self.buckets} BUCKETS LOCATION '{self.path}'")
 
     def read(self) -> DataFrame:
-        """The earliest stored row per key."""
-        return keep_first(self._stored(), self.key)
+        """The earliest stored row per key (no shuffle: the table is bucketed
+        by key)."""
+        return keep_first(self.spark.table(self.table), self.key, hash_prefix=False)
 
     def merge(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Store the rows of ``rows`` that are the earliest seen for their key.
 
         Returns the stored rows of this batch with ``replaced_`` landing
-        columns of the row they supersede (NULL for a new key)."""
+        columns of the row they supersede (NULL for a new key); the caller
+        unpersists it.  ``epoch`` names the batch in log messages only."""
         candidates = keep_first(rows.select(*self.schema.fieldNames()), self.key)
         current = self.read().select(
             self.key, *[F.col(c).alias(f"replaced_{c}") for c in self._row_columns()])
         j = candidates.join(current, self.key, "left")
         newer = F.struct(*LANDING_ORDER) < F.struct(*[f"replaced_{c}" for c in LANDING_ORDER])
         fresh = j.where(F.col(f"replaced_{LANDING_ORDER[0]}").isNull() | newer).persist()
-        fresh.select(*self.schema.fieldNames()).write.mode("append").parquet(
-            f"{self.path}/epoch={epoch}")
+        (fresh.select(*self.schema.fieldNames())
+         .repartition(self.buckets, self.key)
+         .write.insertInto(self.table))
         return fresh
 
     def _row_columns(self):
