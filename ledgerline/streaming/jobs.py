@@ -28,7 +28,7 @@ from ledgerline.session import work_dir
 FILES_PER_BATCH = 1
 # Part of every stream's state folder name.  Change it whenever a stream's
 # plan or state layout changes, so a new plan never resumes old state.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:

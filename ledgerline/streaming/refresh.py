@@ -152,6 +152,8 @@ def incremental_refresh_resume(spark: SparkSession, data_dir: str, runs: int = 4
     from ledgerline.streaming.jobs import stream_root
 
     landed = LandedTables.read(spark, data_dir)
+    # The state version in the folder name changes with the state layout, so
+    # progress recorded for another layout is never resumed.
     root = state_dir or stream_root(spark, "incremental_refresh", data_dir)
     job = IncrementalRefresh(spark, landed, root)
     pending = job.pending_files().count()
