@@ -143,7 +143,7 @@ def load_with_validation(spark: SparkSession, t: CleanTables, database: str = "l
     no blocking check fails drop and recreate the five typed catalog tables
     over them.  Returns the check rows with the ``loaded`` flag."""
     staged, root = stage_clean_tables(spark, t, "load")
-    checks_path = f"{root}/_checks"
+    checks_path = f"{root}/validation"
     validation_checks(staged).write.mode("errorifexists").parquet(checks_path)
     checks = spark.read.parquet(checks_path)
     loaded = checks.where(F.col("blocking") & (F.col("violations") > 0)).limit(1).count() == 0
