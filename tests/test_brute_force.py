@@ -162,3 +162,29 @@ def test_large_sample_uses_the_same_draw(spark, tables, monkeypatch):
     monkeypatch.setattr(sampling, "TOP_N_LIMIT", 10)
     ranked = {r.order_id for r in quality.sample_orders_exact(tables, n=300, seed=11).collect()}
     assert ranked == small
+
+
+def test_restatement_matches_recleaning_each_cutoff(spark, data_root):
+    from datetime import datetime
+
+    from ledgerline.plans import business, timeliness
+    from ledgerline.plans.common import landed_tables
+    from ledgerline.sources.landed import LandedTables
+
+    landed = landed_tables(spark, f"{data_root}/sf0.001")
+    got = {r.order_month: r for r in timeliness.late_revenue_restatement(landed).collect()}
+    final = {r.order_month: r.revenue
+             for r in business.monthly_revenue(CleanTables.from_landed(landed)).collect()}
+    for month, row in got.items():
+        y, m = int(month[:4]), int(month[5:])
+        cutoff = datetime(y + (m + 1) // 12, (m + 1) % 12 + 1, 1)
+        subset = LandedTables(
+            landed.customers, landed.employees, landed.products,
+            landed.order_headers.where(F.col("ingested_at") < F.lit(cutoff)),
+            landed.order_lines.where(F.col("ingested_at") < F.lit(cutoff)))
+        at_close = {r.order_month: r.revenue
+                    for r in business.monthly_revenue(CleanTables.from_landed(subset)).collect()}
+        assert row.revenue_at_close == at_close.get(month, Decimal("0.00")), month
+        assert row.revenue_final == final.get(month, Decimal("0.00")), month
+        assert row.late_revenue == row.revenue_final - row.revenue_at_close
+    assert set(got) == set(final)
