@@ -188,3 +188,26 @@ def test_restatement_matches_recleaning_each_cutoff(spark, data_root):
         assert row.revenue_final == final.get(month, Decimal("0.00")), month
         assert row.late_revenue == row.revenue_final - row.revenue_at_close
     assert set(got) == set(final)
+
+
+def test_copy_conflicts_match_python(spark, data_root):
+    from collections import defaultdict
+
+    from ledgerline.plans.common import landed_tables
+    from ledgerline.plans.quality import CUSTOMER_BUSINESS_COLUMNS, customer_copy_conflicts
+
+    landed = landed_tables(spark, f"{data_root}/odd")
+    values = defaultdict(lambda: defaultdict(set))
+    copies = defaultdict(int)
+    for r in landed.customers.collect():
+        copies[r.customer_id] += 1
+        for c in CUSTOMER_BUSINESS_COLUMNS:
+            values[r.customer_id][c].add(getattr(r, c))
+    want = {}
+    for cid, cols in values.items():
+        differing = sorted(c for c, vs in cols.items() if len(vs) > 1)
+        if copies[cid] > 1 and differing:
+            want[cid] = (copies[cid], differing)
+    got = {r.customer_id: (r.copies, list(r.differing_columns))
+           for r in customer_copy_conflicts(landed).collect()}
+    assert got == want and want
