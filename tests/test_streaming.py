@@ -161,3 +161,29 @@ def test_monthly_stream_follows_the_earliest_header_whatever_arrives_first(spark
                                 ingested_at=t_early, source_file="early.csv")], "b")
     rows = jobs.stream_monthly_revenue(spark, landing, state).collect()
     assert [(r.order_month, str(r.revenue), r.orders) for r in rows] == [("2024-03", "10.00", 1)]
+
+
+def test_customer_upsert_across_batches_updates_imputed_terms(spark, data_root):
+    import os
+    import shutil
+
+    from ledgerline.operators.cleaning import clean_customers
+
+    staged = _split_landing(spark, f"{data_root}/odd", ["customers"], 3)
+    landing = tempfile.mkdtemp(prefix="landing-c-")
+    os.makedirs(os.path.join(landing, "customers.parquet"))
+    state = tempfile.mkdtemp(prefix="stream-c-")
+
+    def land(stage):
+        src = os.path.join(staged, f"stage{stage}", "customers.parquet")
+        for f in os.listdir(src):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(src, f),
+                            os.path.join(landing, "customers.parquet", f"s{stage}-{f}"))
+
+    land(0)
+    jobs.stream_customer_upsert(spark, landing, state).collect()
+    land(1)
+    land(2)
+    got = _rows(jobs.stream_customer_upsert(spark, landing, state))
+    assert got == _rows(clean_customers(landed_tables(spark, f"{data_root}/odd").customers))
