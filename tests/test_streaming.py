@@ -109,12 +109,17 @@ def test_streams_resume_across_landing_batches(spark, data_root):
     land(1)
     jobs.stream_monthly_revenue(spark, landing, os.path.join(state, "m")).collect()
     jobs.stream_clean_order_lines(spark, landing, os.path.join(state, "l")).collect()
+    jobs.stream_order_status_counts(spark, landing, os.path.join(state, "s")).collect()
     land(2)
     got_m = _rows(jobs.stream_monthly_revenue(spark, landing, os.path.join(state, "m")))
     got_l = _rows(jobs.stream_clean_order_lines(spark, landing, os.path.join(state, "l")))
+    got_s = {r.order_status: r.order_count for r in
+             jobs.stream_order_status_counts(spark, landing, os.path.join(state, "s")).collect()}
     t = clean_tables(spark, f"{data_root}/sf0.001")
     assert got_m == _rows(business.monthly_revenue(t))
     assert got_l == _rows(t.order_items)
+    assert got_s == {r.order_status: r.order_count
+                     for r in business.order_status_breakdown(t).collect()}
 
 
 def test_landing_key_orders_like_the_landing_columns():
