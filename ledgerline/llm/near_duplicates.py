@@ -11,8 +11,8 @@ Bands of the sketch bring similar sets together, and full sets decide:
 1. Equal sets become one node.  In every bucket of nodes that share a band, the
    nodes are compared with one hub instead of with each other, and links make
    components.
-2. Around a hub where components still differ, the nodes outside the hub's
-   component are compared with all others, in blocks of bounded size.
+2. Around the hubs of a component, the nodes outside it are compared with all
+   others, in blocks of bounded size.
 
 So no pair within the reach of the bands is lost, and the members of one
 component are never paired with each other.
@@ -167,24 +167,26 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -
 def _links_across(stars: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between nodes around one hub that are in different components.
 
-    One of the two is outside the hub's component.  Those nodes and all nodes
-    around the hub are dealt to blocks by hash, and each pair of blocks is one
-    row whose sets are compared together."""
+    Hubs of one component share a family, all the nodes around them.  Of two nodes
+    to compare, one is outside the family's component.  Those nodes and all nodes of
+    the family are dealt to blocks by hash, and each pair of blocks is one row whose
+    sets are compared together."""
     around = stars.union(stars.select("hub", "hub").distinct())
-    named = (around.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-             .join(labels.toDF("hub", "own"), "hub", "left")
-             .withColumn("outside", F.col("component") != F.coalesce("own", "hub")).drop("own").checkpoint())
-    counts = (named.groupBy("hub").agg(F.count_if("outside").alias("strays"), F.count("*").alias("nodes"))
+    named = (around.join(labels.toDF("hub", "own"), "hub", "left")
+             .select("node", F.coalesce("own", "hub").alias("family")).distinct()
+             .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+             .withColumn("outside", F.col("component") != F.col("family")).checkpoint())
+    counts = (named.groupBy("family").agg(F.count_if("outside").alias("strays"), F.count("*").alias("nodes"))
               .where("strays > 0 and nodes > 2").checkpoint())
-    filled = named.join(counts, "hub").join(sets, "node")
+    filled = named.join(counts, "family").join(sets, "node")
     member = F.struct("node", "component", "items")
 
     def blocks(rows: DataFrame, count: str, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / BLOCK))
-        return rows.groupBy("hub", block.alias(name)).agg(F.collect_list(member).alias(name + "s"))
+        return rows.groupBy("family", block.alias(name)).agg(F.collect_list(member).alias(name + "s"))
 
     pairs = blocks(filled.where("outside"), "strays", "stray").checkpoint().join(
-        blocks(filled, "nodes", "other").checkpoint(), "hub")
+        blocks(filled, "nodes", "other").checkpoint(), "family")
     return pairs.select("strays", "others").mapInArrow(_compare_blocks(percent), "node long, component long").distinct()
 
 
