@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ledgerline.session import work_dir
 
 
+# Edges of a task: a graph of few edges costs more in small files than in rows.
+PARTITION_EDGES = 1_000_000
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node, component`` for every node of ``edges``; ``component`` is the
     smallest node reachable.
@@ -22,11 +26,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     work_dir(edges.sparkSession)
     edges = (edges.where(F.col(a) != F.col(b))
              .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint())
-    seen = None
+    seen, parts = None, edges.count() // PARTITION_EDGES + 1
     while True:
         both = edges.union(edges.select("v", "u"))
-        edges = _towards_smallest(both, _smallest(both).checkpoint(), F.col("v") > F.col("u"))
-        edges = _towards_smallest(edges, _smallest(edges), F.lit(True)).distinct().checkpoint()
+        edges = _towards_smallest(both, _smallest(both).coalesce(parts).checkpoint(), F.col("v") > F.col("u"))
+        edges = _towards_smallest(edges, _smallest(edges), F.lit(True)).distinct().coalesce(parts).checkpoint()
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")),
                         F.bit_xor(F.xxhash64("v", "u"))).first()
         if now == seen:

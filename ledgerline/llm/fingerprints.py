@@ -40,8 +40,8 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
              .select("_row", "_others", F.xxhash64("_pair").alias("_h"), F.xxhash64("_pair", "_whole").alias("_id")))
     # Bits j and j + 32 of the pair's hash are counted in the two halves of one sum.
     both = F.lit((1 << 32) + 1)
-    sums = pairs.groupBy("_row").agg(
-        F.any_value("_others").alias("_others"), F.count("*").alias("_n"),
+    sums = pairs.groupBy("_row", "_others").agg(
+        F.count("*").alias("_n"),
         F.sum(F.col("_id").bitwiseAND(F.lit(0xFFFFFFFF))).alias("_low"), F.sum(F.shiftrightunsigned("_id", 32)).alias("_high"),
         *[F.sum(F.shiftrightunsigned("_h", j).bitwiseAND(both)).alias(f"_s{j}") for j in range(32)])
 

@@ -149,7 +149,7 @@ def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, window:
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ids = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long"
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    pieces = texts.mapInArrow(_pieces(path, window, end_id), f"{ids}, {_PIECE}")
+    pieces = texts.mapInArrow(_pieces(path, window, end_id), f"{ids}, {_PIECE}").checkpoint()
     numbered = number_within(pieces, ["length"], ["doc_id", "text_hash", "start"], "number").checkpoint()
     histogram = np.zeros(window + 1, np.int64)
     for length, count in numbered.groupBy("length").count().collect():

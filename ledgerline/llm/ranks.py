@@ -15,7 +15,7 @@ def number_within(df: DataFrame, group: list[str], order: list[str | Column], na
     range-partitioned and sorted by group and order, so a large group spans many
     tasks.  A row's position is its index in its own partition's share of the
     group plus the size of the shares before it; only one row per share is
-    joined back.
+    joined back.  Range partitioning reads ``df`` twice, so checkpoint a costly one.
     """
     work_dir(df.sparkSession)
     keys = [*group, *order]

@@ -132,21 +132,22 @@ def without_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     work_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    owners = texts.groupBy("text_hash").agg(F.min(F.struct("doc_id"))["doc_id"].alias("owner"))
+    owners = texts.groupBy("text_hash").agg(F.min(F.struct("doc_id"))["doc_id"].alias("owner")).checkpoint()
     numbered = number_within(owners, [], ["owner", "text_hash"], "number").checkpoint()
 
     anchors = texts.select("text_hash", "text").mapInArrow(_anchors(length), "anchor long, text_hash long, again boolean")
     repeated = (anchors.groupBy("anchor").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.max("again").alias("again"))
                 .where("again or a != b").select("anchor").checkpoint())
-    by_text = (anchors.select("anchor", "text_hash").join(repeated, "anchor").distinct()
-               .groupBy("text_hash").agg(F.collect_list("anchor").alias("anchors")).join(numbered, "text_hash").checkpoint())
+    by_text = (anchors.select("anchor", "text_hash").join(repeated, "anchor")
+               .groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors")).join(numbered, "text_hash").checkpoint())
     first_rows = texts.join(by_text, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("owner")))
     windows = first_rows.select("number", "text", "anchors").mapInArrow(_windows(length), "window long, place long")
     firsts = (windows.groupBy("window").agg(F.min("place").alias("place"))
               .groupBy(F.shiftright("place", PLACE_BITS).alias("number"))
               .agg(F.collect_list(F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)).alias("firsts")))
     known = (numbered.join(by_text.select("number", "anchors"), "number", "left").join(firsts, "number", "left")
-             .select("text_hash", "owner", "anchors", "firsts").checkpoint())
+             .select("text_hash", "owner", "anchors", "firsts"))
+    # No checkpoint here: both joins of the texts then share one shuffle of them.
     return (texts.join(known, "text_hash")
             .select("doc_id", "text", (~F.col("doc_id").eqNullSafe(F.col("owner"))).alias("copy"), "anchors", "firsts")
             .mapInArrow(_kept(length), f"doc_id {id_type}, n_words long, n_removed long, text string"))

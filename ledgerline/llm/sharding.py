@@ -66,7 +66,7 @@ def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
                         (F.octet_length(text) + F.lit(1)).cast("long").alias("size")).checkpoint()
     spare = F.greatest(F.length(F.bin("bytes")) - CLASS_BITS, F.lit(0))
     groups = (sized.groupBy(*key).agg(F.sum("size").alias("bytes")).withColumn("spare", spare)
-              .withColumn("size_class", F.expr("shiftleft(shiftright(bytes, spare), spare)")).drop("spare"))
+              .withColumn("size_class", F.expr("shiftleft(shiftright(bytes, spare), spare)")).drop("spare").checkpoint())
     numbered = number_within(groups, ["size_class"], key, "position").checkpoint()
     classes = numbered.groupBy("size_class").agg(F.count("*"), F.sum("bytes")).collect()
     runs = docs.sparkSession.createDataFrame(schedule([tuple(x) for x in classes], shards),
