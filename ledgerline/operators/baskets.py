@@ -11,7 +11,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import CleanTables
@@ -51,64 +51,28 @@ def pair_counts(basket_df: DataFrame, min_support: float, basket_id: str = "orde
                 ) -> tuple[DataFrame, DataFrame, F.Column]:
     """Exact co-occurrence counts of frequent item pairs.
 
-    Only items in at least ``min_support`` x N baskets can be in a frequent
-    pair, and there are at most (mean basket size / min_support) of them,
-    checked before they are broadcast.  Each task turns its baskets into a
-    one-hot matrix B over those items and adds up B^T B with numpy, so a
-    task emits at most one count per item pair however many orders it
-    holds; Spark then sums the per-task counts by pair.
+    Only items in at least ``min_support`` x N baskets can be in a frequent pair,
+    so the others leave the baskets first.  The pairs that occur are counted by
+    Spark, summed in each task before the shuffle; memory follows the pairs of the
+    data, not the number of items.
 
     Returns (pairs (item_a < item_b, together), frequent items (item,
     orders), N as a scalar column).
     """
-    import numpy as np
-    import pandas as pd
-
     from ledgerline.session import work_dir
 
     work_dir(basket_df.sparkSession)
     # The baskets feed three passes; materialise them once.
     basket_df = basket_df.select(basket_id, "items").checkpoint(eager=True)
     n = basket_df.agg(F.count("*")).scalar()
-    item_orders = basket_df.select(F.explode("items").alias("item")).groupBy("item").agg(
-        F.count("*").alias("orders"))
     threshold = F.lit(Decimal(str(min_support))) * n
-    frequent = item_orders.where(F.col("orders") >= threshold)
-    # Size check before broadcasting: the frequent items are bounded by
-    # mean basket size / min_support; refuse rather than broadcast more.
-    limit = 200_000
-    count = frequent.count()
-    if count > limit:
-        raise ValueError(f"{count} frequent items exceed the broadcast limit {limit}")
-    # Number the frequent items 0..m-1; the window sees at most ``limit`` rows.
-    indexed = frequent.select("item", "orders", (F.row_number().over(Window.orderBy("item")) - 1)
-                              .cast("int").alias("ix"))
-    m = count
-    coded = (basket_df.select(basket_id, F.explode("items").alias("item"))
-             .join(F.broadcast(indexed.select("item", "ix")), "item")
-             .groupBy(basket_id).agg(F.collect_list("ix").alias("ixs")))
-
-    def count_pairs(batches):
-        total = np.zeros((m, m), dtype=np.int64)
-        for pdf in batches:
-            for start in range(0, len(pdf), 4096):
-                chunk = pdf["ixs"].iloc[start:start + 4096]
-                mat = np.zeros((len(chunk), m), dtype=np.float32)
-                rows = np.repeat(np.arange(len(chunk)), [len(x) for x in chunk])
-                cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in chunk]) \
-                    if len(chunk) else np.zeros(0, dtype=np.int64)
-                mat[rows, cols] = 1.0
-                total += np.rint(mat.T @ mat).astype(np.int64)
-        a, b = np.nonzero(np.triu(total, k=1))
-        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32),
-                            "together": total[a, b]})
-
-    partial = coded.select("ixs").mapInPandas(count_pairs, "a int, b int, together long")
-    summed = partial.groupBy("a", "b").agg(F.sum("together").alias("together"))
-    names = indexed.select("item", "ix")
-    pairs = (summed.where(F.col("together") >= threshold)
-             .join(F.broadcast(names.withColumnRenamed("item", "item_a")), F.col("a") == F.col("ix"))
-             .drop("ix")
-             .join(F.broadcast(names.withColumnRenamed("item", "item_b")), F.col("b") == F.col("ix"))
-             .select("item_a", "item_b", "together"))
-    return pairs, indexed.select("item", "orders"), n
+    singles = basket_df.select(basket_id, F.explode("items").alias("item"))
+    frequent = (singles.groupBy("item").agg(F.count("*").alias("orders"))
+                .where(F.col("orders") >= threshold).checkpoint(eager=True))
+    kept = (singles.join(frequent, "item", "left_semi").groupBy(basket_id)
+            .agg(F.array_sort(F.collect_list("item")).alias("items")).where(F.size("items") > 1))
+    pairs = (kept.select("items", F.posexplode("items").alias("at", "item_a"))
+             .select("item_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("together"))
+             .where(F.col("together") >= threshold))
+    return pairs, frequent, n

@@ -1,43 +1,14 @@
-"""Bounded-memory summaries for approximate answers.
-
-``heavy_hitters`` keeps a weighted Misra-Gries summary of at most
-``capacity`` counters per partition (pandas inside each task), and Spark
-merges the partition summaries by key.  Estimates never exceed the true
-weight and fall short of it by at most total_weight / (capacity + 1).
-"""
+"""Keys that carry a large share of a weight."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(key: str, weight: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for pdf in batches:
-            sums = pdf.groupby(key, dropna=False, sort=False)[weight].sum()
-            for k, w in sums.items():
-                counters[k] = counters.get(k, 0.0) + float(w)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v - cut > 0}
-        yield pd.DataFrame({key: pd.Series(list(counters), dtype="object"),
-                            "estimate": pd.Series(list(counters.values()), dtype="float64")})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, weight: str, capacity: int = 10_000) -> DataFrame:
-    """(key, estimate) for keys that may carry a large share of ``weight``.
+def heavy_hitters(df: DataFrame, key: str, weight: str) -> DataFrame:
+    """(key, estimate) with the weight of every key.
 
-    Every key whose weight exceeds total / (capacity + 1) survives, with an
-    estimate within that bound below its true weight.  Weights must be
-    non-negative.
-    """
-    key_type = df.schema[key].dataType.simpleString()
-    partial = df.select(key, F.col(weight).cast("double").alias(weight)).mapInPandas(
-        _misra_gries(key, weight, capacity), f"{key} {key_type}, estimate double")
-    return partial.groupBy(key).agg(F.sum("estimate").alias("estimate"))
+    Each task sums its rows by key before the shuffle, so a hot key reaches its
+    reducer as one row per task, and the sums are exact."""
+    return df.groupBy(key).agg(F.sum(F.col(weight).cast("double")).alias("estimate"))

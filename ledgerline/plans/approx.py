@@ -1,6 +1,6 @@
 """Approximate answers for cheap dashboard refreshes: distinct buyers per
 month (HyperLogLog++), order-value quantiles (Greenwald-Khanna summaries
-behind ``percentile_approx``) and heavy products (Misra-Gries)."""
+behind ``percentile_approx``) and heavy products (sums by product)."""
 
 from __future__ import annotations
 
@@ -45,11 +45,11 @@ def approx_order_value_quantiles(t: CleanTables) -> DataFrame:
 HEAVY_SHARE = 0.0075
 
 
-def approx_heavy_products(t: CleanTables, capacity: int = 10_000) -> DataFrame:
+def approx_heavy_products(t: CleanTables) -> DataFrame:
     """Products holding a large share of live units, with estimated units."""
     lines = live_lines(t).where(F.col("product_id").isNotNull())
     total = lines.agg(F.sum("quantity").cast("double")).scalar()
-    est = heavy_hitters(lines, "product_id", "quantity", capacity)
+    est = heavy_hitters(lines, "product_id", "quantity")
     return (est.where(F.col("estimate") >= total * HEAVY_SHARE)
                .select("product_id", F.col("estimate").alias("units_estimate"),
                        (F.col("estimate") * 100 / total).alias("share_pct_estimate"))

@@ -8,6 +8,7 @@ that produced them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -93,3 +94,14 @@ def table_append(df: DataFrame, name: str, defaults: dict | None = None) -> None
             value = (defaults or {}).get(field.name)
             cols.append(F.lit(value).cast(field.dataType).alias(field.name))
     df.select(*cols).write.insertInto(name)
+
+
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet rows at ``path``; none if nothing was written there yet.  Any
+    other fault, such as a conflict of schemas, is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -24,11 +24,13 @@ from ledgerline.operators.cleaning import (clean_customers, clean_order_lines, c
 from ledgerline.operators.sales import is_live
 from ledgerline.schemas import LANDED, LANDING_ORDER
 from ledgerline.session import work_dir
+from ledgerline.sources.files import read_stored
 
-FILES_PER_BATCH = 1
+# Landing files of one micro-batch, unless the session sets it.
+FILES_PER_BATCH = "ledgerline.streaming.filesPerBatch", "1000"
 # Part of every stream's state folder name.  Change it whenever a stream's
 # plan or state layout changes, so a new plan never resumes old state.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -41,7 +43,7 @@ def landed_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     it matches the table whether it is a single file or a folder of files."""
     path = f"{data_dir.rstrip('/')}/{{{table}.parquet}}"
     return (spark.readStream.schema(LANDED[table])
-            .option("maxFilesPerTrigger", FILES_PER_BATCH)
+            .option("maxFilesPerTrigger", spark.conf.get(*FILES_PER_BATCH))
             .parquet(path))
 
 
@@ -75,10 +77,7 @@ def _append_epochs(path: str):
 def _kept(spark: SparkSession, path: str, table: str, key: str) -> DataFrame:
     """Stored emissions read back as one earliest row per key.  A key emitted
     again (a later copy, or a replayed batch) collapses here."""
-    try:
-        rows = spark.read.schema(LANDED[table]).parquet(path)
-    except AnalysisException:
-        rows = spark.createDataFrame([], LANDED[table])
+    rows = read_stored(spark, path, LANDED[table])
     return keep_first(rows.select(*LANDED[table].fieldNames()), key)
 
 
@@ -185,7 +184,9 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str, state_dir: str |
     try:
         changes = spark.read.parquet(f"{root}/deltas")
         commits = spark.read.parquet(f"{root}/commits")
-    except AnalysisException:
+    except AnalysisException as error:  # nothing landed yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "order_month string, revenue decimal(38,2), "
                                          "orders bigint")
     first = commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))

@@ -11,9 +11,9 @@ its merges are idempotent, so nothing is lost or counted twice.
 from __future__ import annotations
 
 import math
+import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from ledgerline.operators.cleaning import (CleanTables, clean_customers, clean_e
                                            clean_order_lines, clean_orders, clean_products)
 from ledgerline.operators.sales import sales_fact
 from ledgerline.schemas import LANDED
+from ledgerline.sources.files import read_stored
 from ledgerline.sources.landed import LandedTables
 from ledgerline.streaming.kept_rows import KeptRows
 
@@ -35,13 +36,10 @@ class IncrementalRefresh:
                      for name, key in INCREMENTAL.items()}
 
     def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_stored(self.spark, path, schema)
 
     def done_files(self) -> DataFrame:
-        return self._read(f"{self.root}/progress", "source_file string, run int")
+        return self._read(f"{self.root}/progress", "source_file string, run int, attempt string")
 
     def pending_files(self) -> DataFrame:
         """Landing files not yet done, with their first landing time."""
@@ -82,9 +80,10 @@ class IncrementalRefresh:
         if batch.isEmpty():
             return False
         run = self.done_files().agg(F.coalesce(F.max("run"), F.lit(0))).first()[0] + 1
+        # A stopped run leaves its attempt's rows behind; only a recorded attempt counts.
+        attempt = uuid.uuid4().hex
         touched, held = [], []
-        files = F.broadcast(batch.select("source_file")) if batch.count() <= 100_000 \
-            else batch.select("source_file")
+        files = batch.select("source_file")
         for name, kept in self.kept.items():
             # The run's rows feed the merge and the touched orders; keep them.
             rows = getattr(self.landed, name).join(files, "source_file", "left_semi").persist()
@@ -96,30 +95,36 @@ class IncrementalRefresh:
             else:
                 touched.append(rows.select("order_id"))
         orders = reduce(DataFrame.unionByName, touched).distinct().persist()
-        orders.withColumn("run", F.lit(run)).write.mode("append").parquet(
-            f"{self.root}/fact_touched/run={run}")
+        orders.write.parquet(f"{self.root}/fact_touched/run={run}/attempt={attempt}")
         # The fact rows of the touched orders: restrict lines and orders to
         # those ids before the joins rather than building the whole fact.
         t = self.clean()
         touched_tables = CleanTables(
             t.customers, t.employees, t.products,
             t.orders.join(orders, "order_id", "left_semi"),
-            t.order_items.join(orders, "order_id", "left_semi"))
-        sales_fact(touched_tables).write.mode("append").parquet(f"{self.root}/fact/run={run}")
+            t.order_items.join(orders, t.order_items["order_id"].eqNullSafe(orders["order_id"]), "left_semi"))
+        sales_fact(touched_tables).write.parquet(f"{self.root}/fact/run={run}/attempt={attempt}")
         held.append(orders)
-        # Recording the files is the commit point of the run.
-        batch.select("source_file").withColumn("run", F.lit(run).cast("int")) \
-             .write.mode("append").parquet(f"{self.root}/progress")
+        self._record(batch, run, attempt)
         for rows in held:
             rows.unpersist()
         return True
 
+    def _record(self, batch: DataFrame, run: int, attempt: str) -> None:
+        """Record the files of ``batch`` as done: the commit point of a run."""
+        (batch.select("source_file", F.lit(run).cast("int").alias("run"), F.lit(attempt).alias("attempt"))
+         .write.mode("append").parquet(f"{self.root}/progress"))
+
     def fact(self) -> DataFrame:
-        """Current fact: for each order, the rows of the latest run touching it."""
+        """Current fact: for each order, the rows of the latest recorded run that
+        touched it; lines without an order id count as one order."""
         rows = self.spark.read.parquet(f"{self.root}/fact")
-        latest = (self.spark.read.parquet(f"{self.root}/fact_touched")
-                  .groupBy("order_id").agg(F.max("run").alias("run")))
-        return rows.join(latest, ["order_id", "run"], "left_semi").drop("run")
+        recorded = self.done_files().select("run", "attempt").distinct()
+        latest = (self.spark.read.parquet(f"{self.root}/fact_touched").join(recorded, ["run", "attempt"])
+                  .groupBy("order_id").agg(F.max(F.struct("run", "attempt")).alias("last")))
+        current = (rows["order_id"].eqNullSafe(latest["order_id"]) & (rows["run"] == latest["last.run"])
+                   & (rows["attempt"] == latest["last.attempt"]))
+        return rows.join(latest, current, "left_semi").drop("run", "attempt")
 
     def refresh(self, files_per_run: int, max_runs: int | None = None) -> int:
         """Process pending files in runs of ``files_per_run``; return the

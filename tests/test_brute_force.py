@@ -98,7 +98,7 @@ def test_sample_is_exact_stable_and_nested(spark, tables):
 def test_heavy_hitters_bound(spark):
     rows = [("hot", 1000.0)] * 50 + [(f"k{i}", 1.0) for i in range(3000)]
     df = spark.createDataFrame(rows, "key string, w double").repartition(5)
-    est = {r.key: r.estimate for r in heavy_hitters(df, "key", "w", capacity=100).collect()}
+    est = {r.key: r.estimate for r in heavy_hitters(df, "key", "w").collect()}
     total = 50_000 + 3000
     assert est["hot"] <= 50_000 and est["hot"] >= 50_000 - 5 * total / 101
 

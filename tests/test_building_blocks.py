@@ -3,12 +3,10 @@ over tables, and CSV/Parquet round trips (values made up for the tests)."""
 
 import os
 import tempfile
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerline.functions import format_amount, format_label, month_label
-from ledgerline.operators.aggregates import agg_share_of_total, agg_two_level, union_all
 from ledgerline.plans import business, dashboard
 from ledgerline.schemas import LANDED
 from ledgerline.sources.files import csv_scan_typed, csv_sink, sql_over_tables
@@ -42,16 +40,6 @@ def test_slices_add_up(spark, data_root):
             assert (grid[(y, c)].orders, grid[(y, c)].revenue) == (one.orders, one.revenue)
 
 
-def test_aggregation_patterns(spark):
-    df = spark.createDataFrame([("a", "o1", 10), ("a", "o1", 5), ("a", "o2", 1), ("b", "o3", 4)],
-                               "k string, o string, v int")
-    two = agg_two_level(df, ["k", "o"], {"s": F.sum("v")}, ["k"], {"mean": F.avg("s")})
-    assert sorted(map(tuple, two.collect())) == [("a", 8.0), ("b", 4.0)]
-    share = {r.k: r.value_pct for r in agg_share_of_total(df, "k", F.sum("v")).collect()}
-    assert share == {"a": Decimal("80.0"), "b": Decimal("20.0")}
-    assert union_all(df, df).count() == 8
-
-
 def test_sql_over_tables_matches_dataframe_job(spark):
     t = clean(spark, **default_dims(), order_headers=[dict(order_id="O1")],
               order_lines=[dict(order_item_id="L1", order_id="O1")])

@@ -61,3 +61,13 @@ def test_profit_discounts_the_margin(spark):
                                "discount_pct decimal(5,3)")
     r = one(df.select(line_total().alias("t"), F.round(line_profit(), 2).alias("p")))
     assert r.t == Decimal("45.00") and r.p == Decimal("18.00")
+
+
+def test_city_casing_is_stable(spark):
+    from ledgerline.functions.text import normalize_city
+
+    df = spark.createDataFrame([("D\u0130YARBAKIR",), ("\u00dftadt",), ("navi-MUMBAI ",)], "city string")
+    once = df.select(normalize_city("city").alias("city"))
+    first = [r.city for r in once.collect()]
+    assert first == [r[0] for r in once.select(normalize_city("city")).collect()]
+    assert first[1:] == ["\u00dftadt", "Navi-Mumbai"]

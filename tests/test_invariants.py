@@ -5,23 +5,19 @@ do not depend on the number of shuffle partitions."""
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import CleanTables
-from ledgerline.operators.synthetic import gen_order_items, gen_orders, with_order_totals
 from ledgerline.plans import business, dashboard, products, reports
 from ledgerline.plans.common import clean_tables
 
 
 @pytest.fixture(scope="module")
 def valid(spark, data_root):
-    """Generated orders and lines over the sample's dimensions: every
-    reference resolves."""
-    dims = clean_tables(spark, f"{data_root}/sf0.001")
-    orders = gen_orders(dims.customers, dims.employees, 3000, seed=21)
-    items = gen_order_items(orders, dims.products, seed=21).persist()
-    return CleanTables(dims.customers, dims.employees, dims.products,
-                       with_order_totals(orders, items).persist(), items)
+    """The sample without orders and lines whose references do not resolve."""
+    t = clean_tables(spark, f"{data_root}/sf0.001")
+    orders = t.orders.join(t.customers, "customer_id", "left_semi").join(t.employees, "employee_id", "left_semi").persist()
+    items = t.order_items.join(orders, "order_id", "left_semi").join(t.products, "product_id", "left_semi").persist()
+    return CleanTables(t.customers, t.employees, t.products, orders, items)
 
 
 def _total(rows, col):

@@ -3,6 +3,8 @@ run with nothing new changes nothing."""
 
 import tempfile
 
+import pytest
+
 from ledgerline.operators.cleaning import clean_customers, clean_order_lines
 from ledgerline.plans import business
 from ledgerline.plans.common import clean_tables, landed_tables
@@ -44,12 +46,16 @@ def test_stream_monthly_revenue_equals_batch(spark, data_root):
     assert got == _rows(business.monthly_revenue(clean_tables(spark, data_dir)))
 
 
-def test_incremental_refresh_resumes_after_a_stop(spark, data_root):
+def test_incremental_refresh_resumes_after_a_stop(spark, data_root, monkeypatch):
     data_dir = f"{data_root}/sf0.001"
     landed = landed_tables(spark, data_dir)
     state = tempfile.mkdtemp(prefix="refresh-")
     job = IncrementalRefresh(spark, landed, state)
     assert job.refresh(files_per_run=600, max_runs=1) == 1
+    with monkeypatch.context() as stopped:  # after the fact rows are written, before the run counts
+        stopped.setattr(IncrementalRefresh, "_record", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            IncrementalRefresh(spark, landed, state).refresh(files_per_run=600)
     resumed = IncrementalRefresh(spark, landed, state)
     resumed.refresh(files_per_run=600)
     assert resumed.refresh(files_per_run=600) == 0
@@ -58,7 +64,8 @@ def test_incremental_refresh_resumes_after_a_stop(spark, data_root):
     assert _rows(resumed.clean().customers) == _rows(t.customers)
     assert _rows(resumed.clean().order_items) == _rows(t.order_items)
     from ledgerline.operators.sales import sales_fact
-    assert resumed.fact().count() == sales_fact(t).count()
+    fact = sales_fact(t)
+    assert _rows(resumed.fact().select(*fact.columns)) == _rows(fact)
 
 
 def _split_landing(spark, data_dir, tables, parts):
