@@ -99,26 +99,51 @@ def order_sales(t: CleanTables, *, products: bool = False, customers: bool = Fal
     return df
 
 
-def sales_fact(t: CleanTables) -> DataFrame:
-    """The analysis fact: every clean line of an order that is not exactly
-    'Cancelled', left-joined to its order, customer, product and rep.
+def customer_sales(t: CleanTables, *, products: bool = False) -> DataFrame:
+    """One row per known customer id with live sales: the customer's columns,
+    first and last order date, ``orders``, ``revenue``, ``priced_lines`` and,
+    with ``products``, ``profit``.
+
+    Orders are summed per customer before the join, so an account with very
+    many orders meets the customer table as a single row.
+    """
+    measures = [F.min("order_date").alias("first_order_date"),
+                F.max("order_date").alias("last_order_date"), F.count("*").alias("orders"),
+                F.sum("revenue").alias("revenue"), F.sum("priced_lines").alias("priced_lines")]
+    if products:
+        measures.append(F.sum("profit").alias("profit"))
+    return (order_sales(t, products=products).groupBy("customer_id").agg(*measures)
+            .join(t.customers, "customer_id"))
+
+
+def fact_lines(t: CleanTables, *, products: bool = False, customers: bool = False,
+               employees: bool = False) -> DataFrame:
+    """Every clean line of an order that is not exactly 'Cancelled', left-joined
+    to its order and to the named dimensions.
 
     Unmatched sides are NULL, so lines of unknown orders (NULL status) and of
-    'UNKNOWN' reps stay.  Adds rounded line ``profit`` and ``order_month``.
-    The status filter runs after the order join: pushing it into the orders
-    side would keep cancelled lines as orphans.
+    'UNKNOWN' reps stay.  The status filter runs after the order join: pushing
+    it into the orders side would keep cancelled lines as orphans.
     """
-    orders_dims = (t.orders
-                   .join(t.customers.select("customer_id", "customer_name", "customer_type",
-                                            "city", "state"), "customer_id", "left")
-                   .join(t.employees.select("employee_id", "employee_name", "region"),
-                         "employee_id", "left"))
-    products = t.products.select("product_id", "product_name", "category", "size",
-                                 "thickness", "unit_cost", "retail_price", "wholesale_price")
-    df = (t.order_items
-          .join(orders_dims, "order_id", "left")
-          .join(products, "product_id", "left")
-          .where(not_cancelled()))
+    orders = t.orders
+    if customers:
+        orders = orders.join(t.customers.select("customer_id", "customer_name", "customer_type",
+                                                "city", "state"), "customer_id", "left")
+    if employees:
+        orders = orders.join(t.employees.select("employee_id", "employee_name", "region"),
+                             "employee_id", "left")
+    df = t.order_items.join(orders, "order_id", "left").where(not_cancelled())
+    if products:
+        df = df.join(t.products.select("product_id", "product_name", "category", "size",
+                                       "thickness", "unit_cost", "retail_price",
+                                       "wholesale_price"), "product_id", "left")
+    return df
+
+
+def sales_fact(t: CleanTables) -> DataFrame:
+    """The analysis fact: ``fact_lines`` with all dimensions, rounded line
+    ``profit`` and ``order_month``."""
+    df = fact_lines(t, products=True, customers=True, employees=True)
     return df.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price",
         "discount_pct", "line_total", "customer_id", "employee_id", "order_date",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import money, order_month, ratio
 from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.ranking import ranked_order, share_of_total, top_k
-from ledgerline.operators.sales import live_lines, live_orders, order_sales
+from ledgerline.operators.sales import customer_sales, live_lines, live_orders, order_sales
 from ledgerline.functions.pricing import line_profit
 from ledgerline.plans.common import on_clean_tables
 
@@ -33,9 +33,8 @@ def overall_kpis(t: CleanTables) -> DataFrame:
 
 def revenue_by_customer_type(t: CleanTables) -> DataFrame:
     """Live orders, revenue and average line value per customer type."""
-    per_order = order_sales(t, customers=True)
-    g = per_order.groupBy("customer_type").agg(
-        F.count("*").alias("orders"), F.sum("revenue").alias("rev"),
+    g = customer_sales(t).groupBy("customer_type").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("rev"),
         F.sum("priced_lines").alias("priced_lines"))
     return (g.orderBy(*ranked_order("rev", ["customer_type"]))
              .select("customer_type", "orders", money("rev").alias("revenue"),
@@ -86,9 +85,8 @@ def sales_by_employee(t: CleanTables) -> DataFrame:
 def customer_group_totals(t: CleanTables) -> DataFrame:
     """Orders and unrounded revenue per label group (name, type, clean city);
     different ids with equal labels merge."""
-    return order_sales(t, customers=True).groupBy(
-        "customer_name", "customer_type", "city").agg(
-        F.count("*").alias("orders"), F.sum("revenue").alias("rev"))
+    return customer_sales(t).groupBy("customer_name", "customer_type", "city").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("rev"))
 
 
 CUSTOMER_LABELS = ["customer_name", "customer_type", "city"]
@@ -124,8 +122,8 @@ def order_status_breakdown(t: CleanTables) -> DataFrame:
 
 
 def city_totals(t: CleanTables) -> DataFrame:
-    return order_sales(t, customers=True).groupBy("city", "state").agg(
-        F.count("*").alias("orders"), F.sum("revenue").alias("rev"))
+    return customer_sales(t).groupBy("city", "state").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("rev"))
 
 
 def top_cities(t: CleanTables, k: int = 10) -> DataFrame:
@@ -136,9 +134,10 @@ def top_cities(t: CleanTables, k: int = 10) -> DataFrame:
 
 def processing_time_by_type(t: CleanTables) -> DataFrame:
     """Mean processing days of live orders per customer type (no lines needed)."""
-    df = live_orders(t.orders).join(t.customers, "customer_id")
-    g = df.groupBy("customer_type").agg(F.sum("processing_days").alias("days"),
-                                        F.count("processing_days").alias("n"))
+    per_customer = live_orders(t.orders).groupBy("customer_id").agg(
+        F.sum("processing_days").alias("days"), F.count("processing_days").alias("n"))
+    g = (per_customer.join(t.customers, "customer_id").groupBy("customer_type")
+         .agg(F.sum("days").alias("days"), F.sum("n").alias("n")))
     return g.select("customer_type", ratio("days", "n", 2, 1, 10).alias("avg_processing_days"))
 
 

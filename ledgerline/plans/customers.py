@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import money, ratio
 from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.ranking import global_positions
-from ledgerline.operators.sales import live_orders, order_sales
+from ledgerline.operators.sales import customer_sales, live_orders, order_sales
 from ledgerline.plans.common import on_clean_tables
 from ledgerline.session import work_dir
 
@@ -18,16 +18,11 @@ def customer_lifetime_summary(t: CleanTables) -> DataFrame:
     """Per customer id with live sales of known products: first and last
     order, orders, revenue, profit and average order value.  Ids sharing a
     name stay apart."""
-    g = order_sales(t, products=True, customers=True).groupBy(
-        "customer_id", "customer_name", "customer_type").agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.count("*").alias("orders"), F.sum("revenue").alias("rev"),
-        F.sum("profit").alias("prof"))
+    g = customer_sales(t, products=True)
     return g.select("customer_id", "customer_name", "customer_type", "first_order_date",
-                    "last_order_date", "orders", money("rev").alias("revenue"),
-                    money("prof").alias("profit"),
-                    ratio("rev", "orders", 2).alias("avg_order_value")).orderBy("customer_id")
+                    "last_order_date", "orders", money("revenue").alias("revenue"),
+                    money("profit").alias("profit"),
+                    ratio("revenue", "orders", 2).alias("avg_order_value")).orderBy("customer_id")
 
 
 def _quintile(position: str, n) -> F.Column:
@@ -96,14 +91,18 @@ def order_value_outliers(t: CleanTables, min_orders: int = 5, sigmas: int = 3) -
 
     The test is exact: with S1 = sum, S2 = sum of squares and n orders,
     value > mean + k sd  <=>  n v - S1 > 0  and  (n v - S1)^2 > k^2 (n S2 - S1^2).
+
+    Orders and statistics are checkpointed, so both sides of their join are
+    plain exchanges and Spark can split an account with very many orders.
     """
+    work_dir(t.orders.sparkSession)
     orders = (order_sales(t).where(F.col("customer_id").isNotNull())
               .select("order_id", "customer_id", F.col("revenue").alias("v"))
-              .where(F.col("v").isNotNull()))
+              .where(F.col("v").isNotNull()).checkpoint())
     stats = (orders.groupBy("customer_id")
              .agg(F.count("*").alias("n"), F.sum("v").alias("s1"),
                   F.sum(F.col("v") * F.col("v")).alias("s2"))
-             .where(F.col("n") >= min_orders))
+             .where(F.col("n") >= min_orders).checkpoint())
     j = orders.join(stats, "customer_id")
     dev = F.col("n") * F.col("v") - F.col("s1")
     spread = F.col("n") * F.col("s2") - F.col("s1") * F.col("s1")
@@ -119,8 +118,10 @@ def order_value_outliers(t: CleanTables, min_orders: int = 5, sigmas: int = 3) -
 def payment_method_by_type(t: CleanTables) -> DataFrame:
     """Live orders per payment method within each customer type, with the
     share inside the type."""
-    g = (live_orders(t.orders).join(t.customers, "customer_id")
-         .groupBy("customer_type", "payment_method").agg(F.count("*").alias("orders")))
+    per_customer = (live_orders(t.orders).groupBy("customer_id", "payment_method")
+                    .agg(F.count("*").alias("orders")))
+    g = (per_customer.join(t.customers, "customer_id")
+         .groupBy("customer_type", "payment_method").agg(F.sum("orders").alias("orders")))
     within = F.sum("orders").over(Window.partitionBy("customer_type"))
     return (g.select("customer_type", "payment_method", "orders",
                      ratio("orders", within, 1, 100, 10).alias("share_pct"))
@@ -130,9 +131,9 @@ def payment_method_by_type(t: CleanTables) -> DataFrame:
 
 def state_city_rollup(t: CleanTables) -> DataFrame:
     """Live revenue and distinct orders by (state, city), per state and in
-    total, in one rollup over one row per order."""
-    g = order_sales(t, customers=True).rollup("state", "city").agg(
-        F.count("*").alias("orders"), F.sum("revenue").alias("rev"),
+    total, in one rollup over one row per customer."""
+    g = customer_sales(t).rollup("state", "city").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("rev"),
         F.grouping_id().alias("gid"))
     level = F.when(F.col("gid") == 0, "city").when(F.col("gid") == 1, "state").otherwise("all")
     return (g.select(level.alias("level"), "state", "city", "orders",

@@ -2,7 +2,7 @@
 leaderboards and headline leaders.
 
 The year/type slices are computed in one aggregation with grouping sets
-over one row per order, instead of one query per slice.
+over one row per customer and month, instead of one query per slice.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import compact_inr, money, month_label, order_month, ratio, whole_units
 from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.ranking import ranked_order, share_of_total, top_k
-from ledgerline.operators.sales import live_orders, order_sales, slice_sales
+from ledgerline.operators.sales import customer_sales, live_orders, order_sales, slice_sales
 from ledgerline.plans.business import (category_margin, category_totals, city_totals,
                                        customer_group_totals, monthly_revenue,
                                        product_totals, top_cities, top_products, growth_pct,
@@ -26,13 +26,16 @@ SLICE_TYPES = ("Wholesale", "Retail")
 
 
 def _slice_orders(t: CleanTables) -> DataFrame:
-    """One row per live order with known-product lines: year, month, the
-    customer's type (NULL when the customer is unknown), revenue, profit."""
-    per_order = order_sales(t, products=True)
-    types = t.customers.select("customer_id", "customer_type")
-    return (per_order.join(types, "customer_id", "left")
-            .select(F.year("order_date").alias("year"), order_month("order_date").alias("order_month"),
-                    "customer_type", "revenue", "profit"))
+    """Live orders with known-product lines summed per customer and month: year,
+    month, the customer's type (NULL when the customer is unknown), orders,
+    revenue, profit."""
+    per_customer = order_sales(t, products=True).groupBy(
+        "customer_id", F.year("order_date").alias("year"),
+        order_month("order_date").alias("order_month")).agg(
+        F.count("*").alias("orders"), F.sum("revenue").alias("revenue"),
+        F.sum("profit").alias("profit"))
+    return per_customer.join(t.customers.select("customer_id", "customer_type"),
+                             "customer_id", "left")
 
 
 def _slice_grid(t: CleanTables) -> DataFrame:
@@ -64,7 +67,7 @@ def sliced_kpis(t: CleanTables) -> DataFrame:
     slice of order year x customer type, including empty slices."""
     agg = _sliced(_slice_orders(t), [], [F.sum("revenue").alias("rev"),
                                          F.sum("profit").alias("prof"),
-                                         F.count("*").alias("orders")])
+                                         F.sum("orders").alias("orders")])
     grid = _slice_grid(t)
     cond = (grid.year.eqNullSafe(agg.year)) & (grid.customer_type.eqNullSafe(agg.customer_type))
     j = grid.join(agg, cond, "left").select(grid.year, grid.customer_type, "rev", "prof", "orders")
@@ -115,7 +118,7 @@ def _type_revenue_and_customers(t: CleanTables) -> DataFrame:
     """Per customer type of the customer table (NULL a group): live revenue
     (0 when none) and the number of customers, buyers or not."""
     counts = t.customers.groupBy("customer_type").agg(F.count("*").alias("customers"))
-    rev = order_sales(t, customers=True).groupBy("customer_type").agg(
+    rev = customer_sales(t).groupBy("customer_type").agg(
         F.sum("revenue").alias("rev"))
     j = counts.join(rev, counts.customer_type.eqNullSafe(rev.customer_type), "left")
     return j.select(counts.customer_type, F.coalesce("rev", F.lit(0)).alias("rev"), "customers")
@@ -175,7 +178,7 @@ def customer_leaderboard(t: CleanTables, k: int = 15) -> DataFrame:
 def state_revenue_by_type(t: CleanTables) -> DataFrame:
     """Live revenue per customer state split into wholesale and retail."""
     ct = F.col("customer_type")
-    g = order_sales(t, customers=True).groupBy("state").agg(
+    g = customer_sales(t).groupBy("state").agg(
         F.sum(F.when(ct == "Wholesale", F.col("revenue"))).alias("w"),
         F.sum(F.when(ct == "Retail", F.col("revenue"))).alias("r"),
         F.sum("revenue").alias("total"))

@@ -56,3 +56,9 @@ def test_filters_reach_the_scan(spark, data_root):
     df = landed.order_headers.where("order_date >= '2025-01-01'").select("order_id")
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2025-01-01)]" \
         in _plan(df)
+
+
+def test_monthly_trend_reads_no_dimension(tables):
+    plan = _plan(eda.eda_monthly_trend(tables))
+    assert "order_lines.parquet" in plan
+    assert not [name for name in ("customers", "employees", "products") if f"{name}.parquet" in plan]
