@@ -1,6 +1,6 @@
 """Lines that many documents share, dropped everywhere but in one document.
 
-The work runs on line hashes.  Only lines that occur often enough travel on: they
+The work runs on line hashes, which are taken from the texts once.  Only lines that occur often enough travel on: they
 are range-partitioned by hash and sorted by document and position, and streaming
 over that order marks each document's first occurrence of a line.  The result is
 a compressed keep bitmap per document instead of text.
@@ -49,7 +49,8 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
                            F.posexplode(_lines("text")).alias("position", "line"))
     long_enough = (exploded.where(F.char_length("line") >= min_chars).withColumn("line", _key(F.col("line")))
                    .where(F.char_length("line") >= min_chars)
-                   .select("doc_id", "text_hash", "position", F.xxhash64("line").alias("h"), F.hash("line").alias("g")))
+                   .select("doc_id", "text_hash", "position", F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
+                   .checkpoint())
     frequent = long_enough.groupBy("h", "g").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).checkpoint()
     found = long_enough.join(frequent, ["h", "g"]).checkpoint()
 
