@@ -81,6 +81,16 @@ def _lists(column: pa.Array) -> list[np.ndarray | None]:
     return [values[a:b] if ok else None for a, b, ok in zip(ends[:-1].tolist(), ends[1:].tolist(), column.is_valid().to_pylist(), strict=True)]
 
 
+def _positions(column: pa.Array) -> list[np.ndarray | None]:
+    """Word positions from lists of (cell, bits), each cell standing for 64 words."""
+    cells, bits = column.values.field("cell").to_numpy(), column.values.field("bits").to_numpy()
+    found, ends = [], column.offsets.to_numpy().tolist()
+    for start, end, ok in zip(ends[:-1], ends[1:], column.is_valid().to_pylist(), strict=True):
+        at = np.flatnonzero(np.unpackbits(bits[start:end].view(np.uint8), bitorder="little"))
+        found.append(cells[start:end][at // 64] * 64 + at % 64 if ok else None)
+    return found
+
+
 def _windows(length: int):
     def run(batches):
         for batch in batches:
@@ -97,7 +107,7 @@ def _windows(length: int):
 def _kept(length: int):
     def run(batches):
         for batch in batches:
-            copies, anchors, firsts = batch.column(2).to_pylist(), _lists(batch.column(3)), _lists(batch.column(4))
+            copies, anchors, firsts = batch.column(2).to_pylist(), _lists(batch.column(3)), _positions(batch.column(4))
             texts, sizes, removed = [], [], []
             for table in word_tables(batch.column(1)):
                 repeated = dict(_candidates(table, length, anchors))
@@ -136,15 +146,17 @@ def without_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     numbered = number_within(owners, [], ["owner", "text_hash"], "number").checkpoint()
 
     anchors = texts.select("text_hash", "text").mapInArrow(_anchors(length), "anchor long, text_hash long, again boolean")
-    repeated = (anchors.groupBy("anchor").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.max("again").alias("again"))
-                .where("again or a != b").select("anchor").checkpoint())
-    by_text = (anchors.select("anchor", "text_hash").join(repeated, "anchor")
+    owner = F.when(F.col("again"), F.bitwise_not("text_hash")).otherwise(F.col("text_hash"))
+    repeated = (anchors.groupBy("anchor").agg(F.min(owner).alias("a"), F.max(owner).alias("b"))
+                .where("a != b").select("anchor").checkpoint())
+    by_text = (anchors.where("not again").select("anchor", "text_hash").join(repeated, "anchor")
                .groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors")).join(numbered, "text_hash").checkpoint())
     first_rows = texts.join(by_text, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("owner")))
     windows = first_rows.select("number", "text", "anchors").mapInArrow(_windows(length), "window long, place long")
     firsts = (windows.groupBy("window").agg(F.min("place").alias("place"))
-              .groupBy(F.shiftright("place", PLACE_BITS).alias("number"))
-              .agg(F.collect_list(F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)).alias("firsts")))
+              .groupBy(F.shiftright("place", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
+              .groupBy(F.shiftright("cell", PLACE_BITS - 6).alias("number"))
+              .agg(F.collect_list(F.struct(F.col("cell").bitwiseAND((1 << PLACE_BITS - 6) - 1).alias("cell"), "bits")).alias("firsts")))
     known = (numbered.join(by_text.select("number", "anchors"), "number", "left").join(firsts, "number", "left")
              .select("text_hash", "owner", "anchors", "firsts"))
     # No checkpoint here: both joins of the texts then share one shuffle of them.
