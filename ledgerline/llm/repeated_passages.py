@@ -151,8 +151,11 @@ def without_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
                 .where("a != b").select("anchor").checkpoint())
     by_text = (anchors.where("not again").select("anchor", "text_hash").join(repeated, "anchor")
                .groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors")).join(numbered, "text_hash").checkpoint())
-    first_rows = texts.join(by_text, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("owner")))
-    windows = first_rows.select("number", "text", "anchors").mapInArrow(_windows(length), "window long, place long")
+    # Copies lose their text instead of their row: a filter on the owner would become a join
+    # key, and the texts would be shuffled once for this join and once more for the last one.
+    first_text = F.when(F.col("doc_id").eqNullSafe(F.col("owner")), F.col("text"))
+    windows = (texts.join(by_text, "text_hash").select("number", first_text.alias("text"), "anchors")
+               .mapInArrow(_windows(length), "window long, place long"))
     firsts = (windows.groupBy("window").agg(F.min("place").alias("place"))
               .groupBy(F.shiftright("place", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
               .groupBy(F.shiftright("cell", PLACE_BITS - 6).alias("number"))
