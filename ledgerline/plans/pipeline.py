@@ -2,9 +2,10 @@
 the workbook export and the dashboard's monthly JSON feed.
 
 Every write goes to a new run folder under the shared work folder
-(``spark.checkpoint.dir``), and the catalog table is then pointed at it.
-Earlier runs are never deleted, a failed run never leaves a half-replaced
-table, and each job returns what it reads back from its own output.
+(``spark.checkpoint.dir``), and the catalog table is then pointed at it: the
+table's name always stands for the latest complete run.  Earlier runs are never
+deleted, a failed run never leaves a half-replaced table, and each job returns
+what it reads back from its own output.
 """
 
 from __future__ import annotations
@@ -43,9 +44,12 @@ def publish_table(df: DataFrame, name: str, sort_by: list[str] | None = None) ->
 
 def _clean_job(spark: SparkSession, data_dir: str, landed_name: str, table: str, fn,
                sort_by: list[str]) -> DataFrame:
+    """Publish the clean table; its properties say how many rows were read and kept."""
     landed = read_landed(spark, data_dir, landed_name)
     clean = publish_table(fn(landed), table, sort_by)
-    log.info("%s: %d rows read, %d rows kept", table, landed.count(), clean.count())
+    read, kept = landed.count(), clean.count()
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('rows_read' = '{read}', 'rows_kept' = '{kept}')")
+    log.info("%s: %d rows read, %d rows kept", table, read, kept)
     return clean
 
 
@@ -136,31 +140,37 @@ def stage_clean_tables(spark: SparkSession, t: CleanTables, purpose: str) -> Cle
     return CleanTables(**staged), root
 
 
+def create_database(spark: SparkSession, name: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{work_dir(spark)}/catalog/{name}'")
+
+
 def load_with_validation(spark: SparkSession, t: CleanTables, database: str = "ledger"
                          ) -> DataFrame:
     """Write, audit, publish: stage the clean tables (a missing credit-terms
-    column loads as 0), run the checks on the staged files, and only when
-    no blocking check fails drop and recreate the five typed catalog tables
-    over them.  Returns the check rows with the ``loaded`` flag."""
+    column loads as 0), run the checks on the staged files, and recreate the five
+    typed catalog tables: over the staged files when no blocking check fails, else
+    empty, so that a blocked load never passes for current data.  Returns the check
+    rows with the ``loaded`` flag."""
     staged, root = stage_clean_tables(spark, t, "load")
     checks_path = f"{root}/validation"
     validation_checks(staged).write.mode("errorifexists").parquet(checks_path)
     checks = spark.read.parquet(checks_path)
     loaded = checks.where(F.col("blocking") & (F.col("violations") > 0)).limit(1).count() == 0
-    if loaded:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
-                  f"LOCATION '{work_dir(spark)}/catalog/{database}'")
-        for key in CLEAN:
-            table_create_replace(spark, f"{database}.{LOAD_TABLE_NAMES[key]}", CLEAN[key],
-                                 f"{root}/{key}")
+    create_database(spark, database)
+    for key in CLEAN:
+        location = f"{root}/{key}"
+        if not loaded:
+            location = f"{root}/blocked/{key}"
+            spark.createDataFrame([], CLEAN[key]).write.parquet(location)
+        table_create_replace(spark, f"{database}.{LOAD_TABLE_NAMES[key]}", CLEAN[key], location)
     return (checks.withColumn("loaded", F.lit(loaded))
             .orderBy("table_name", "check_name", "column_name"))
 
 
 def load_with_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the clean tables (keys, required columns and domains block;
-    references are reported) and load them as typed tables only if nothing
-    blocks; one row per check with its violations and the load outcome."""
+    references are reported) and load them as typed tables, left empty if
+    anything blocks; one row per check with its violations and the load outcome."""
     return load_with_validation(spark, clean_tables(spark, data_dir))
 
 
@@ -171,19 +181,23 @@ REPORT_DATASETS = {
 }
 
 
-def export_report_datasets(spark: SparkSession, t: CleanTables, fmt: str = "parquet"
+def export_report_datasets(spark: SparkSession, t: CleanTables, database: str = "report_export"
                            ) -> DataFrame:
-    """Write the six workbook datasets, each to its own folder of a new run
-    folder (decimals stay exact in Parquet), and return their row counts as
-    read back from the files.  The clean tables are staged once, so the six
-    datasets do not each repeat the cleaning."""
+    """Write the six workbook datasets, each to its own folder (decimals stay
+    exact in Parquet), and return their row counts as read back from the files.
+    When all six are written, the tables of ``database`` are pointed at them, one
+    for each dataset.  The clean tables are staged once, so the six datasets do not
+    each repeat the cleaning."""
     t, _ = stage_clean_tables(spark, t, "report_export")
     root = run_folder(spark, "exports", "report_datasets")
-    counts = []
     for name, fn in REPORT_DATASETS.items():
-        path = f"{root}/{name}"
-        fn(t).write.mode("errorifexists").format(fmt).save(path)
-        counts.append(read_back(spark, path, fmt).agg(F.count("*").alias("row_count"))
+        fn(t).write.mode("errorifexists").parquet(f"{root}/{name}")
+    create_database(spark, database)
+    counts = []
+    for name in REPORT_DATASETS:
+        written = read_back(spark, f"{root}/{name}")
+        table_create_replace(spark, f"{database}.{name}", written.schema, f"{root}/{name}")
+        counts.append(written.agg(F.count("*").alias("row_count"))
                       .select(F.lit(name).alias("dataset"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
 
@@ -196,10 +210,12 @@ def export_report_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_json_feed(spark: SparkSession, t: CleanTables) -> DataFrame:
     """Publish one JSON record per month (month, revenue, profit, orders) to a
-    new feed folder and return the feed as read back."""
+    new feed folder, point table ``monthly_feed`` at it and return the feed as
+    read back."""
     feed = report_monthly(t).select("month", "revenue", "profit", "orders")
     path = run_folder(spark, "feeds", "monthly")
     feed.coalesce(1).write.mode("errorifexists").json(path)
+    table_create_replace(spark, "monthly_feed", feed.schema, path, "json")
     return read_back(spark, path, "json", feed.schema).orderBy("month")
 
 

@@ -12,7 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerline.session import run_folder
+
+# Text form of landing times; the writer's default keeps milliseconds only.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -21,8 +23,10 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headed CSV into a declared schema; a malformed row fails the read."""
-    return spark.read.schema(schema).csv(path, header=True, mode="FAILFAST")
+    """Read headed CSV into a declared schema; a malformed row fails the read.  Large
+    files are split over tasks, so a value cannot hold a line break."""
+    return (spark.read.schema(schema).option("timestampNTZFormat", TIME_FORMAT)
+            .csv(path, header=True, mode="FAILFAST", escape='"'))
 
 
 def sql_over_tables(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
@@ -38,6 +42,8 @@ def csv_sink(df: DataFrame, path: str) -> None:
     NULL is written as an empty field and empty text as quoted ``""``."""
     (df.write.mode("errorifexists")
        .option("header", True)
+       .option("escape", '"')
+       .option("timestampNTZFormat", TIME_FORMAT)
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
@@ -51,31 +57,28 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def write_version(df: DataFrame, *parts: str, fmt: str = "parquet",
-                  partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to a new run folder under the work folder; return its path."""
-    path = run_folder(df.sparkSession, *parts)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
-
-
-def write_json_records(df: DataFrame, *parts: str) -> str:
-    """Write one JSON record per row to a new run folder; return its path."""
-    return write_version(df, *parts, fmt="json")
-
-
 def table_create_replace(spark: SparkSession, name: str, schema: StructType,
-                         location: str) -> None:
-    """Drop the catalog table ``name`` and recreate it, typed, at ``location``.
+                         location: str, fmt: str = "parquet") -> None:
+    """Make ``name`` a typed catalog table over the files at ``location``.
 
-    The table is external, so dropping it leaves earlier files in place.
+    A table that has the same columns is pointed at the new files in one step, so
+    readers always find it; any other is dropped and created anew.  The table is
+    external, so earlier files stay in place.
     """
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
+    columns = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes == columns and _table_format(spark, name) == fmt:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    typed = ", ".join(f"`{column}` {kind}" for column, kind in columns)
+    spark.sql(f"CREATE TABLE {name} ({typed}) USING {fmt} LOCATION '{location}'")
+
+
+def _table_format(spark: SparkSession, name: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'")
+    return described.first()["data_type"].lower()
 
 
 def table_append(df: DataFrame, name: str, defaults: dict | None = None) -> None:

@@ -1,15 +1,18 @@
 """The five landed tables, read with their declared schemas.
 
 A table is a Parquet file or a folder of Parquet files named
-``<data_dir>/<table>.parquet``.  Declaring the schema avoids an inference
+``<data_dir>/<table>.parquet``; where there is none, headed CSV files named
+``<data_dir>/<table>.csv`` are read.  Declaring the schema avoids an inference
 pass over the files and keeps column types stable whatever the writer chose.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import LANDED
+from ledgerline.sources.files import csv_scan_typed
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,8 +20,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
-    return spark.read.schema(LANDED[name]).parquet(table_path(data_dir, name))
+    """Read one landed table, Parquet or CSV, with its declared schema."""
+    path = table_path(data_dir, name)
+    try:
+        return spark.read.schema(LANDED[name]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return csv_scan_typed(spark, path.removesuffix("parquet") + "csv", LANDED[name])
 
 
 class LandedTables:

@@ -4,9 +4,10 @@ Each job reads a landed table folder as a file stream (``maxFilesPerTrigger``
 bounds a micro-batch) and processes every available file with an
 ``availableNow`` trigger, then stops; started again, it resumes from its
 checkpoint and only new files are read.  The earliest landed row per key
-is kept in Structured Streaming's state store; each batch appends the rows
-it changed to a folder per batch, and readers keep the earliest row per
-key.  State lives under the shared work folder, in a folder named for the
+is kept in Structured Streaming's state store (RocksDB, so state may outgrow an
+executor's memory); each batch appends the rows it changed to a folder per batch,
+and readers keep the earliest row per key.  When a job stops, its result stands
+in a catalog table.  State lives under the shared work folder, in a folder named for the
 job and its input, so reruns continue the same stream.
 """
 
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import order_month
-from ledgerline.operators.cleaning import (clean_customers, clean_order_lines, clean_orders,
-                                           keep_first)
+from ledgerline.operators.cleaning import clean_customers, clean_order_lines, keep_first
 from ledgerline.operators.sales import is_live
+from ledgerline.plans.pipeline import publish_table
 from ledgerline.schemas import LANDED, LANDING_ORDER
 from ledgerline.session import work_dir
 from ledgerline.sources.files import read_stored
@@ -30,7 +31,9 @@ from ledgerline.sources.files import read_stored
 FILES_PER_BATCH = "ledgerline.streaming.filesPerBatch", "1000"
 # Part of every stream's state folder name.  Change it whenever a stream's
 # plan or state layout changes, so a new plan never resumes old state.
-STATE_VERSION = "v5"
+STATE_VERSION = "v6"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -49,9 +52,15 @@ def landed_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def _run(stream: DataFrame, root: str, handler, mode: str = "append",
          name: str = "checkpoint") -> None:
-    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
-             .option("checkpointLocation", f"{root}/{name}")
-             .trigger(availableNow=True).start())
+    conf = stream.sparkSession.conf
+    session_store = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
+                 .option("checkpointLocation", f"{root}/{name}")
+                 .trigger(availableNow=True).start())
+    finally:  # a started query keeps the setting
+        conf.set(STATE_STORE, session_store)
     query.awaitTermination()
 
 
@@ -82,8 +91,9 @@ def _kept(spark: SparkSession, path: str, table: str, key: str) -> DataFrame:
 
 
 def _keep_earliest(spark: SparkSession, data_dir: str, table: str, key: str, root: str,
-                   valid=None) -> DataFrame:
-    stream = landed_stream(spark, data_dir, table)
+                   columns: list[str], valid=None) -> DataFrame:
+    """The earliest landed row per key; only ``columns`` are stored, others are NULL."""
+    stream = landed_stream(spark, data_dir, table).select(key, *LANDING_ORDER, *columns)
     if valid is not None:
         stream = stream.where(valid)
     _run(earliest_per_key(stream, key), root, _append_epochs(f"{root}/kept"), mode="update")
@@ -95,26 +105,30 @@ def stream_clean_order_lines(spark: SparkSession, data_dir: str, state_dir: str
     """Clean order lines as landing files arrive.  Rows missing their line id
     or quantity go to a quarantine folder (a file sink, exactly once); the
     others keep their earliest landed row per line id in the stream's state,
-    and the clean line table is derived from the stored rows."""
+    and table ``streamed_order_lines`` holds the clean lines."""
     root = state_dir or stream_root(spark, "clean_order_lines", data_dir)
     ok = F.col("order_item_id").isNotNull() & F.col("quantity").isNotNull()
     bad = (landed_stream(spark, data_dir, "order_lines").where(~ok).writeStream
            .format("parquet").option("path", f"{root}/quarantine")
            .option("checkpointLocation", f"{root}/quarantine_checkpoint")
            .trigger(availableNow=True).start())
-    kept = _keep_earliest(spark, data_dir, "order_lines", "order_item_id", root, ok)
+    kept = _keep_earliest(spark, data_dir, "order_lines", "order_item_id", root,
+                          ["order_id", "product_id", "quantity", "unit_price", "discount_pct"], ok)
     bad.awaitTermination()
-    return clean_order_lines(kept)
+    return publish_table(clean_order_lines(kept), "streamed_order_lines")
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None
                            ) -> DataFrame:
     """Merge landed customer records by id as they arrive (earliest landed
-    row wins, held in the stream's state); the clean table is derived from
-    the stored rows, so imputed terms always use the median over all kept
+    row wins, held in the stream's state).  Table ``streamed_customers`` is derived
+    from the stored rows, so imputed terms always use the median over all kept
     wholesale rows."""
     root = state_dir or stream_root(spark, "customer_upsert", data_dir)
-    return clean_customers(_keep_earliest(spark, data_dir, "customers", "customer_id", root))
+    kept = _keep_earliest(spark, data_dir, "customers", "customer_id", root,
+                          ["customer_name", "customer_type", "city", "state", "signup_date",
+                           "credit_terms_days"])
+    return publish_table(clean_customers(kept), "streamed_customers")
 
 
 def stream_order_status_counts(spark: SparkSession, data_dir: str,
@@ -123,8 +137,8 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str,
     of its earliest landed row (kept in the stream's state); counts are
     taken over the stored rows, so a replayed batch cannot double a count."""
     root = state_dir or stream_root(spark, "order_status_counts", data_dir)
-    kept = _keep_earliest(spark, data_dir, "order_headers", "order_id", root)
-    return (clean_orders(kept).groupBy("order_status")
+    kept = _keep_earliest(spark, data_dir, "order_headers", "order_id", root, ["order_status"])
+    return (kept.groupBy("order_status")
             .agg(F.count("*").alias("order_count"))
             .orderBy(F.col("order_count").desc(), F.col("order_status").asc_nulls_last()))
 
@@ -138,9 +152,10 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str, state_dir: str |
     per-order state (``order_state.order_deltas``) keeps the earliest header
     and the earliest row of each line and emits only the change each batch
     makes to its orders' monthly contribution.  Each batch writes its
-    changes under a fresh attempt folder and then a commit marker; reading
-    sums the changes of one committed attempt per batch, so a replayed batch
-    is never counted twice and no row is dropped for lateness."""
+    changes under a fresh attempt folder and then a commit marker; table
+    ``streamed_monthly_revenue`` sums the changes of one committed attempt per
+    batch, so a replayed batch is never counted twice and no row is dropped for
+    lateness."""
     import uuid
 
     from pyspark.sql.streaming.state import GroupStateTimeout
@@ -194,9 +209,9 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str, state_dir: str |
               .groupBy("order_month").agg(F.sum("revenue").alias("revenue"),
                                           F.sum("priced").alias("priced"),
                                           F.sum("orders").alias("orders")))
-    return (totals.where(F.col("orders") > 0)
-            .select("order_month",
-                    F.when(F.col("priced") > 0, F.round("revenue", 2))
-                     .cast("decimal(38,2)").alias("revenue"),
-                    F.col("orders").cast("bigint"))
-            .orderBy("order_month"))
+    months = (totals.where(F.col("orders") > 0)
+              .select("order_month",
+                      F.when(F.col("priced") > 0, F.round("revenue", 2))
+                       .cast("decimal(38,2)").alias("revenue"),
+                      F.col("orders").cast("bigint")))
+    return publish_table(months, "streamed_monthly_revenue").orderBy("order_month")

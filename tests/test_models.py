@@ -19,10 +19,34 @@ def test_return_risk_finds_a_planted_signal(spark):
                             order_status="Returned" if cash else "Delivered"))
         lines.append(dict(order_item_id=f"L{i:04d}", order_id=f"O{i:04d}"))
     t = clean(spark, **default_dims(), order_headers=headers, order_lines=lines)
+    scores = models.return_risk_model(t).collect()
+    assert all(r.predicted_return == bool(r.returned) for r in scores)
+    by_month = models.return_risk_by_month(t).collect()
+    assert sum(r.orders for r in by_month) == sum(r.split == "test" for r in scores)
+    assert all(r.auc > 0.95 for r in by_month)
     ev = {r.split: r for r in models.return_risk_evaluation(t).collect()}
     assert ev["test"].orders > 100 and ev["test"].auc > 0.95
 
 
+def test_clusters_separate_two_kinds_of_customers(spark):
+    # Made-up buyers: five who buy much and often, and twenty who bought once.
+    headers, lines = [], []
+    for customer in range(25):
+        for i in range(20 if customer < 5 else 1):
+            order = f"O{customer:02d}{i:02d}"
+            headers.append(dict(order_id=order, customer_id=f"C{customer:02d}",
+                                order_date="2024-06-01" if customer < 5 else "2024-01-01",
+                                ship_date="2024-06-05"))
+            lines.append(dict(order_item_id="L" + order, order_id=order, quantity=50 if customer < 5 else 1))
+    dims = default_dims() | dict(customers=[dict(customer_id=f"C{i:02d}") for i in range(25)])
+    t = clean(spark, **dims, order_headers=headers, order_lines=lines)
+    clusters = {r.customer_id: r.cluster for r in models.customer_clusters(t, k=2).collect()}
+    assert clusters == {f"C{i:02d}": int(i >= 5) for i in range(25)}
+    best, rest = models.customer_cluster_profiles(t, k=2).collect()
+    assert (best.customers, best.mean_orders, best.mean_spend, best.top_category) == (5, 20.0, 10000.0, "Pouch")
+    assert (rest.customers, rest.mean_recency_days, rest.mean_spend) == (20, 152.0, 10.0)
+
+
 def test_forecast_is_exact_on_a_seasonal_growing_series(spark):
     headers, lines = [], []
     for k, (y, m) in enumerate([(y, m) for y in (2022, 2023, 2024) for m in range(1, 13)]):
