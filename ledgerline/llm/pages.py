@@ -102,38 +102,50 @@ class PageBlocks(HTMLParser):
 
 
 def _blocks(batches):
+    """Each page's distinct blocks; ``held`` is 1 once for each text of a node, however often the page repeats it."""
     for batch in batches:
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            rows = PageBlocks(html or "").blocks
-            if rows:
-                path, text, links, children = zip(*rows, strict=True)
+            sums: dict[tuple[str, str, str], list[int]] = {}
+            texts = set()
+            for path, text, links, children in PageBlocks(html or "").blocks:
+                row = sums.setdefault((path, text, children), [0, (path, text) not in texts, 0])
+                row[0] += 1
+                row[2] += links
+                texts.add((path, text))
+            if sums:
+                path, text, children = zip(*sums, strict=True)
+                n, held, links = zip(*sums.values(), strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([host] * len(rows), pa.string()), pa.array(path), pa.array(text), pa.array(links, pa.int64()), pa.array(children)],
-                    ["host", "path", "text", "links", "children"])
+                    [pa.array([host] * len(sums), pa.string()), pa.array(path), pa.array(text), pa.array(children),
+                     *[pa.array(map(int, x), pa.int64()) for x in (n, held, links)]],
+                    ["host", "path", "text", "children", "n", "held", "links"])
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
     """``host, path, importance`` (0 to 1) of the nodes of each host's merged pages.
 
-    ``pages`` has ``host`` and ``html``.  With a single page there is nothing to
-    compare, and only links lower a node's importance."""
+    ``pages`` has ``host`` and ``html``.  A text that one page repeats is no more
+    shared than one it holds once.  With a single page there is nothing to compare,
+    and only links lower a node's importance."""
     counts = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    blocks = pages.select("host", "html").mapInArrow(_blocks, "host string, path string, text string, links long, children string")
+    blocks = pages.select("host", "html").mapInArrow(
+        _blocks, "host string, path string, text string, children string, n long, held long, links long")
     shared = blocks.groupBy("host", "path", F.xxhash64("text").alias("text"), F.xxhash64("children").alias("children")).agg(
-        F.count("*").alias("n"), F.sum("links").alias("links"), F.sum(F.char_length("text")).alias("chars")).checkpoint()
+        F.sum("n").alias("n"), F.sum("held").alias("held"), F.sum("links").alias("links"),
+        F.sum(F.col("n") * F.char_length("text")).alias("chars")).checkpoint()
 
-    def spread(by: str):  # sum of n * log(n) over the values of a column
-        return (shared.groupBy("host", "path", by).agg(F.sum("n").alias("n"))
-                .groupBy("host", "path").agg(F.sum(F.col("n") * F.log("n")).alias(by)))
+    def spread(by: str, count: str):  # mean of log(n) over what is counted, n for each value of a column
+        return (shared.groupBy("host", "path", by).agg(F.sum(count).alias("n")).where("n > 0")
+                .groupBy("host", "path").agg((F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias(by)))
 
     nodes = shared.groupBy("host", "path").agg(F.sum("n").alias("n"), F.sum("links").alias("links"), F.sum("chars").alias("chars"))
     same = [F.col("a.host").eqNullSafe(F.col("b.host")), F.col("a.path") == F.col("b.path")]
-    for by in ("text", "children"):
-        nodes = nodes.alias("a").join(spread(by).alias("b"), same).select("a.*", f"b.{by}")
+    for by, count in (("text", "held"), ("children", "n")):
+        nodes = nodes.alias("a").join(spread(by, count).alias("b"), same).select("a.*", f"b.{by}")
     rows = nodes.alias("a").join(counts.alias("b"), F.col("a.host").eqNullSafe(F.col("b.host"))).select("a.*", "b.pages")
     scale = F.log(F.greatest("n", F.lit(2)))
-    content = 1 - F.least(F.lit(1.0), F.col("text") / F.col("n") / F.log(F.greatest("pages", F.lit(2))))
-    presentation = F.when(F.col("pages") < 2, 1.0).otherwise((F.log("n") - F.col("children") / F.col("n")) / scale)
+    content = 1 - F.least(F.lit(1.0), F.col("text") / F.log(F.greatest("pages", F.lit(2))))
+    presentation = F.when(F.col("pages") < 2, 1.0).otherwise((F.log("n") - F.col("children")) / scale)
     mixed = CONTENT_WEIGHT * content + (1 - CONTENT_WEIGHT) * presentation
     return rows.select("host", "path", (mixed * (1 - F.least(F.lit(1.0), F.col("links") / F.col("chars")))).alias("importance"))
 

@@ -220,6 +220,16 @@ def test_main_text_leaves_out_the_frame(spark):
     assert found == {**{i: f"Title {i} First bold& {i} Second {i}" for i in range(8)}, 90: "", 91: "just text"}
 
 
+def test_main_text_keeps_paragraphs_that_one_page_repeats(spark):
+    def page(text):
+        return f"<article>{''.join(f'<p>{x}</p>' for x in text)}</article>"
+
+    texts = [[f"first {i}", f"second {i}"] for i in range(6)] + [["again"] * 200]
+    pages = [(i, "http://a.example/x", page(text)) for i, text in enumerate(texts)] + [(90, "http://b.example/", page(["one", *["more"] * 9]))]
+    found = {x.page_id: x.text for x in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: " ".join(text) for i, text in enumerate(texts)}, 90: " ".join(["one", *["more"] * 9])}
+
+
 def test_chat_log_folds_into_messages(spark):
     log = [(1, "a", 1, "open", "user", None), (1, "a", 2, "delta", None, "Hel"), (1, "a", 3, "delta", None, "lo"), (1, "a", 3, "delta", None, "lo"),
            (1, "b", 4, "open", "assistant", None), (1, "b", 5, "delta", None, "draft"), (1, "b", 6, "regenerate", None, None),
