@@ -10,6 +10,7 @@ at all.  Each page then keeps the text blocks of the branches that matter.
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -102,12 +103,16 @@ class PageBlocks(HTMLParser):
 
 
 def _blocks(batches):
-    """Each page's distinct blocks; ``held`` is 1 once for each text of a node, however often the page repeats it."""
+    """Each page's distinct blocks.
+
+    ``page`` is a digest of all its blocks and ``opens`` is 1 in its first row;
+    ``held`` is 1 once for each text of a node, however often the page repeats it."""
     for batch in batches:
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             sums: dict[tuple[str, str, str], list[int]] = {}
             texts = set()
-            for path, text, links, children in PageBlocks(html or "").blocks:
+            blocks = PageBlocks(html or "").blocks
+            for path, text, links, children in blocks:
                 row = sums.setdefault((path, text, children), [0, (path, text) not in texts, 0])
                 row[0] += 1
                 row[2] += links
@@ -115,24 +120,28 @@ def _blocks(batches):
             if sums:
                 path, text, children = zip(*sums, strict=True)
                 n, held, links = zip(*sums.values(), strict=True)
+                page = int.from_bytes(blake2b(repr(blocks).encode(), digest_size=8).digest(), "big", signed=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([host] * len(sums), pa.string()), pa.array(path), pa.array(text), pa.array(children),
-                     *[pa.array(map(int, x), pa.int64()) for x in (n, held, links)]],
-                    ["host", "path", "text", "children", "n", "held", "links"])
+                     *[pa.array(map(int, x), pa.int64()) for x in (n, held, links, [page] * len(sums), [1] + [0] * (len(sums) - 1))]],
+                    ["host", "path", "text", "children", "n", "held", "links", "page", "opens"])
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
     """``host, path, importance`` (0 to 1) of the nodes of each host's merged pages.
 
-    ``pages`` has ``host`` and ``html``.  A text that one page repeats is no more
-    shared than one it holds once.  With a single page there is nothing to compare,
-    and only links lower a node's importance."""
-    counts = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    ``pages`` has ``host`` and ``html``.  Pages of a host that read the same, such as
+    one article under several addresses, count as one page, and those without text
+    not at all.  A text that one page repeats is no more shared than one it holds
+    once.  With a single page there is nothing to compare, and only links lower a
+    node's importance."""
     blocks = pages.select("host", "html").mapInArrow(
-        _blocks, "host string, path string, text string, children string, n long, held long, links long")
-    shared = blocks.groupBy("host", "path", F.xxhash64("text").alias("text"), F.xxhash64("children").alias("children")).agg(
-        F.sum("n").alias("n"), F.sum("held").alias("held"), F.sum("links").alias("links"),
-        F.sum(F.col("n") * F.char_length("text")).alias("chars")).checkpoint()
+        _blocks, "host string, path string, text string, children string, n long, held long, links long, page long, opens long")
+    distinct = blocks.select("host", "path", F.xxhash64("text").alias("text"), F.xxhash64("children").alias("children"), "n", "held", "links",
+                             (F.col("n") * F.char_length("text")).alias("chars"), "page", "opens").distinct()
+    shared = distinct.groupBy("host", "path", "text", "children").agg(
+        *[F.sum(c).alias(c) for c in ("n", "held", "links", "chars", "opens")]).checkpoint()
+    counts = shared.groupBy("host").agg(F.sum("opens").alias("pages"))
 
     def spread(by: str, count: str):  # mean of log(n) over what is counted, n for each value of a column
         return (shared.groupBy("host", "path", by).agg(F.sum(count).alias("n")).where("n > 0")

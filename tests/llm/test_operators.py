@@ -230,6 +230,16 @@ def test_main_text_keeps_paragraphs_that_one_page_repeats(spark):
     assert found == {**{i: " ".join(text) for i, text in enumerate(texts)}, 90: " ".join(["one", *["more"] * 9])}
 
 
+def test_main_text_keeps_an_article_under_several_addresses(spark):
+    def page(i, address=0):
+        return f"<head><link rel=canonical href=/{address}></head><article><h1>Title {i}</h1><p>Text {i}</p></article>"
+
+    pages = [*[(i, "http://a.example/x", page(0, i)) for i in range(9)], *[(i, "http://a.example/x", page(i)) for i in (9, 10)],
+             *[(i, "http://b.example/x", page(0)) for i in (20, 21)]]
+    found = {x.page_id: x.text for x in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i} Text {i}" if i in (9, 10) else "Title 0 Text 0" for i, *_ in pages}
+
+
 def test_chat_log_folds_into_messages(spark):
     log = [(1, "a", 1, "open", "user", None), (1, "a", 2, "delta", None, "Hel"), (1, "a", 3, "delta", None, "lo"), (1, "a", 3, "delta", None, "lo"),
            (1, "b", 4, "open", "assistant", None), (1, "b", 5, "delta", None, "draft"), (1, "b", 6, "regenerate", None, None),
