@@ -2,7 +2,8 @@
 
 Only whole documents are labelled, so a document is a bag of sentences that is
 toxic if any sentence is (multiple-instance learning).  A sentence's probability is
-logistic in the terms it has; a document's is the noisy-or of its sentences.  Both
+logistic in the terms it has; a document's is the noisy-or of its sentences, where
+all sentences without a term count as one, so that length alone is no sign.  Both
 are trained together from the document labels, which is what places the blame on
 single sentences.  Terms are words and word beginnings of four to six bytes, which
 stand for the inflected forms of a stem.
@@ -34,7 +35,7 @@ _SENTENCE_END[[ord(c) for c in ".!?\n"]] = True
 class ToxicityModel(NamedTuple):
     terms: np.ndarray     # sorted term hashes
     weights: np.ndarray
-    bias: float           # log-odds of a sentence without any term
+    bias: float           # log-odds of all sentences without any term together
 
 
 def _terms(table: WordTable) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -147,7 +148,7 @@ def _fit(terms: np.ndarray, bags) -> ToxicityModel:
     pairs, instance = np.unique(np.stack([doc, flat[0]]), axis=1, return_inverse=True)
     owner, instance, term = pairs[0], instance.ravel(), flat[1]
     label = bags["toxic"].to_numpy().astype(float)
-    silent = bags["sentences"].to_numpy() - np.bincount(owner, minlength=len(bags))
+    silent = bags["sentences"].to_numpy() > np.bincount(owner, minlength=len(bags))
     weights, bias = np.zeros(len(terms)), -4.0 - np.log1p(silent.mean())
     first, second = np.zeros(len(terms) + 1), np.zeros(len(terms) + 1)
     for step in range(1, STEPS + 1):
@@ -174,7 +175,7 @@ def _scores(model: ToxicityModel):
                 word, term = _known_terms(table, model.terms)
                 pairs, instance = np.unique(np.stack([rows[word], sentence[word]]), axis=1, return_inverse=True)
                 logit = model.bias + np.bincount(instance.ravel(), model.weights[term], pairs.shape[1])
-                silent = counts - np.bincount(pairs[0], minlength=len(counts))
+                silent = counts > np.bincount(pairs[0], minlength=len(counts))
                 none = np.bincount(pairs[0], -np.logaddexp(0, logit), len(counts)) - silent * np.logaddexp(0, model.bias)
                 bad = logit >= 0
                 ends = np.searchsorted(pairs[0][bad], np.arange(len(counts) + 1)).astype(np.int32)

@@ -184,13 +184,16 @@ def test_toxicity_is_learned_and_located(spark):
         if i % 4 == 0:
             sentences[i % 6] += " zork" + "aeiou"[i % 5] * 2
         texts.append((i, ". ".join(sentences), int(i % 4 == 0)))
-    docs = spark.createDataFrame([*texts, (900, None, 0), (901, "", None), (None, "w1", 1)], "doc_id long, text string, toxic int")
-    model = fit_toxicity(docs.drop("toxic"), docs.where("doc_id < 240 or doc_id > 899").select("doc_id", "toxic"))
+    long = "w1 w2 w3. " * 50_000
+    docs = spark.createDataFrame([*texts, (900, None, 0), (901, "", None), (None, "w1", 1), (902, long, None), (903, f"{long}w4 zorkaa.", None)],
+                                 "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.where("doc_id < 240 or doc_id in (900, 901)").select("doc_id", "toxic"))
     found = toxicity_scores(docs, model).toPandas().set_index("doc_id")
     for i, _, toxic in texts[240:]:
         assert (found.score[i] >= 0.5) == bool(toxic)
         assert list(found.toxic_sentences[i]) == ([i % 6] if toxic else [])
-    assert found.score[900] == 0 and len(found) == 303
+    assert found.score[900] == 0 and len(found) == 305
+    assert found.score[902] < 0.5 <= found.score[903] and list(found.toxic_sentences[903]) == [50_000]
 
 
 def test_contamination_finds_exact_and_edited_items(spark):
