@@ -7,7 +7,7 @@ shared work folder and reads it again, so a lost executor never repeats a stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.contamination import contaminated_documents
@@ -18,16 +18,25 @@ from ledgerline.llm.toxicity import fit_toxicity, toxicity_scores
 from ledgerline.session import run_folder
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose id is among ``ids`` (left_semi) or not (left_anti)."""
-    ids = ids.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), how)
+def _row_id() -> Column:
+    """Tells rows apart whose ``doc_id`` is null or repeated; null ids come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs``, with row ids in place of document ids."""
+    return docs.select(_row_id().alias("doc_id"), "text")
+
+
+def _with_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs``, and their ``_row``, that are among ``found`` (left_semi) or not (left_anti)."""
+    return docs.withColumn("_row", _row_id()).join(found.select(F.col("doc_id").alias("_row")), "_row", how)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _with_ids(docs, toxicity_scores(docs, model).where("score >= 0.5"), "left_anti")
+    return _with_rows(docs, toxicity_scores(_rows(docs), model).where("score >= 0.5"), "left_anti").drop("_row")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,13 +46,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _with_ids(docs, near_duplicate_groups(docs).where("kept"), "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates, and one of several equal rows."""
+    return _with_rows(docs, near_duplicate_groups(_rows(docs)).where("kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _with_ids(docs, contaminated_documents(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")), "left_anti")
+    found = contaminated_documents(_rows(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return _with_rows(docs, found, "left_anti").drop("_row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
