@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.contamination import contaminated_documents
+from ledgerline.llm.languages import fit_languages, predicted_languages
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.packing import packed_documents
 from ledgerline.llm.pages import main_texts
@@ -24,9 +25,9 @@ def _digest(text: str) -> Column:
     return F.sha2(F.col(text).cast("binary"), 256)
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """One document in five, by the CRC-32 of its id, whose label is never learned."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+def held_out(doc_id: str = "doc_id", one_in: int = 5, rest: int = 0) -> Column:
+    """One document in so many, by the CRC-32 of its id, whose label is never learned."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % one_in == rest
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,10 @@ def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item."""
     return contaminated_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from documents that are not held out."""
+    docs, apart = table(spark, data_dir, "documents"), F.coalesce(held_out(one_in=4, rest=2), F.lit(False))
+    found = predicted_languages(docs, fit_languages(docs.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
