@@ -40,17 +40,18 @@ def approx_order_value_quantiles(t: CleanTables) -> DataFrame:
              .orderBy(F.col("customer_type").asc_nulls_last()))
 
 
-# Products at or above this share of units are reported; the Misra-Gries
-# bound keeps every product above 1 % and none below 0.5 %.
+# Products at or above this share of units are reported: every product above 1 %, none
+# below 0.5 %.
 HEAVY_SHARE = 0.0075
 
 
 def approx_heavy_products(t: CleanTables) -> DataFrame:
-    """Products holding a large share of live units, with estimated units."""
-    lines = live_lines(t).where(F.col("product_id").isNotNull())
+    """Products holding a large share of live units, with estimated units.  Lines
+    without a product count towards the total."""
+    lines = live_lines(t)
     total = lines.agg(F.sum("quantity").cast("double")).scalar()
     est = heavy_hitters(lines, "product_id", "quantity")
-    return (est.where(F.col("estimate") >= total * HEAVY_SHARE)
+    return (est.where(F.col("product_id").isNotNull()).where(F.col("estimate") >= total * HEAVY_SHARE)
                .select("product_id", F.col("estimate").alias("units_estimate"),
                        (F.col("estimate") * 100 / total).alias("share_pct_estimate"))
                .orderBy(F.col("units_estimate").desc(), "product_id"))

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from ledgerline.functions import compact_inr, money, month_label, order_month, ratio, whole_units
 from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.ranking import ranked_order, share_of_total, top_k
-from ledgerline.operators.sales import customer_sales, live_orders, order_sales, slice_sales
-from ledgerline.plans.business import (category_margin, category_totals, city_totals,
-                                       customer_group_totals, monthly_revenue,
-                                       product_totals, top_cities, top_products, growth_pct,
-                                       CUSTOMER_LABELS)
-from ledgerline.plans.eda import eda_revenue_by_region
+from ledgerline.operators.sales import (customer_sales, fact_lines, is_live, live_orders, order_sales,
+                                        slice_sales)
+from ledgerline.plans.business import (category_totals, city_totals, customer_group_totals,
+                                       monthly_revenue, product_totals, growth_pct, CUSTOMER_LABELS)
 from ledgerline.plans.common import on_clean_tables
+from ledgerline.session import work_dir
 
 # Customer types that get their own dashboard slice.
 SLICE_TYPES = ("Wholesale", "Retail")
@@ -157,11 +156,11 @@ def fulfilment_rates(t: CleanTables) -> DataFrame:
 
 def category_matrix(t: CleanTables) -> DataFrame:
     """Per category: revenue, profit, margin and share of revenue."""
-    g = category_totals(t)
+    # Sorted last: the share of the total deals rows out anew.
+    g = category_totals(t).withColumn("revenue_share_pct", share_of_total("rev"))
     return (g.orderBy(*ranked_order("rev", ["category"]))
              .select("category", money("rev").alias("revenue"), money("prof").alias("profit"),
-                     ratio("prof", "rev", 1, 100, 10).alias("margin_pct"),
-                     share_of_total("rev").alias("revenue_share_pct")))
+                     ratio("prof", "rev", 1, 100, 10).alias("margin_pct"), "revenue_share_pct"))
 
 
 def customer_leaderboard(t: CleanTables, k: int = 15) -> DataFrame:
@@ -235,15 +234,41 @@ def top_city_share(t: CleanTables, k: int = 5) -> DataFrame:
 
 
 def headline_leaders(t: CleanTables) -> DataFrame:
-    """Leading city, product and region by revenue and best category by margin."""
-    def first(df: DataFrame, dim: str, leader: str, value: str) -> DataFrame:
-        return df.limit(1).select(F.lit(dim).alias("dimension"),
-                                  F.col(leader).alias("leader"),
-                                  F.col(value).cast("decimal(38,2)").alias("value"))
-    return (first(top_cities(t, 1), "city", "city", "revenue")
-            .unionByName(first(top_products(t, 1), "product", "product_name", "revenue"))
-            .unionByName(first(eda_revenue_by_region(t), "region", "region", "revenue"))
-            .unionByName(first(category_margin(t), "category", "category", "margin_pct")))
+    """Leading city, product and region by revenue and best category by margin.
+
+    Lines are read and joined to their orders once, and summed by customer, rep and
+    product in one pass; the four leaders follow from those sums.  The region counts
+    all sales that are not cancelled, the others live orders only."""
+    work_dir(t.order_items.sparkSession)
+    lines, live, revenue = fact_lines(t), F.coalesce(is_live(), F.lit(False)), F.col("line_total")
+    kept_part = 1 - F.col("discount_pct")
+    priced = live & F.col("unit_price").isNotNull()
+    keys = ["customer_id", "employee_id", "product_id"]
+    sums = (lines.groupingSets([[F.col(key)] for key in keys], *keys)
+            .agg(F.grouping_id().alias("by"), F.count_if(live).alias("lines"), F.sum(revenue).alias("sales"),
+                 F.sum(F.when(live, revenue)).alias("revenue"),
+                 F.sum(F.when(live, F.col("unit_price") * F.col("quantity") * kept_part)).alias("price"),
+                 F.sum(F.when(priced, F.col("quantity") * kept_part)).alias("units")).checkpoint())
+
+    def per(key: str, dimension: DataFrame) -> DataFrame:
+        by = (1 << len(keys)) - 1 - (1 << (len(keys) - 1 - keys.index(key)))  # a bit for every key summed over
+        return sums.where(F.col("by") == by).drop(*[k for k in keys if k != key]).join(dimension, key)
+
+    def leader(df: DataFrame, dimension: str, name: str, value: str, labels: list[str], shown) -> DataFrame:
+        return top_k(df, value, labels, 1).select(F.lit(dimension).alias("dimension"), F.col(name).alias("leader"),
+                                                  shown.cast("decimal(38,2)").alias("value"))
+
+    total = F.sum("revenue").alias("rev")
+    sold = per("product_id", t.products.select("product_id", "product_name", "category", "unit_cost")).where("lines > 0")
+    cities = per("customer_id", t.customers.select("customer_id", "city", "state")).where("lines > 0").groupBy("city", "state").agg(total)
+    products = sold.groupBy("product_name", "category").agg(total)
+    regions = per("employee_id", t.employees.where("region is not null").select("employee_id", "region")).groupBy("region").agg(F.sum("sales").alias("rev"))
+    profit = F.sum(F.col("price") - F.col("unit_cost") * F.col("units"))
+    categories = sold.groupBy("category").agg(total, profit.alias("prof")).withColumn("margin_pct", ratio("prof", "rev", 1, 100, 10))
+    return (leader(cities, "city", "city", "rev", ["city", "state"], money("rev"))
+            .unionByName(leader(products, "product", "product_name", "rev", ["product_name", "category"], money("rev")))
+            .unionByName(leader(regions, "region", "region", "rev", ["region"], money("rev")))
+            .unionByName(leader(categories, "category", "category", "margin_pct", ["category"], F.col("margin_pct"))))
 
 
 def product_pct_of_leader(t: CleanTables, k: int = 8) -> DataFrame:

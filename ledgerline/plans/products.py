@@ -71,8 +71,8 @@ def rep_monthly_performance(t: CleanTables) -> DataFrame:
 
 def product_pairs(t: CleanTables, min_support: float = 0.005) -> DataFrame:
     """Ordered product pairs bought together in at least ``min_support`` of
-    live orders with lines, with support and confidence.  Pairs are counted
-    exactly from per-task co-occurrence matrices over the frequent products."""
+    live orders with lines, with support and confidence.  Only pairs
+    that occur among frequent products are counted."""
     pairs, singles, n = pair_counts(baskets(t), min_support)
     both = (pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
                          "together")

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import money, ratio
+from ledgerline.functions import line_profit_rounded, money, ratio
 from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.ranking import ranked_order, top_k
-from ledgerline.operators.sales import order_sales, report_fact
+from ledgerline.operators.sales import live_orders, order_sales
 from ledgerline.plans.business import (CUSTOMER_LABELS, customer_group_totals,
                                        monthly_totals, product_totals)
 from ledgerline.plans.common import on_clean_tables
@@ -65,8 +65,12 @@ def report_kpi_cards(t: CleanTables) -> DataFrame:
     clean orders."""
     returned = t.orders.agg(
         ratio(F.count_if(F.col("order_status") == "Returned"), F.count("*"), 3, 1, 10)).scalar()
-    r = report_fact(t).agg(F.sum("line_total").alias("rev"), F.sum("profit").alias("prof"),
-                           F.count_distinct("order_id").alias("orders"))
+    # The report fact summed per order, so customers and reps are looked up once per order.
+    lines = (t.order_items.join(t.products.select("product_id", "unit_cost"), "product_id").groupBy("order_id")
+             .agg(F.sum("line_total").alias("rev"), F.sum(line_profit_rounded()).alias("prof")))
+    r = (live_orders(t.orders).join(lines, "order_id").join(t.customers, "customer_id", "left_semi")
+         .join(t.employees, "employee_id", "left_semi")
+         .agg(F.sum("rev").alias("rev"), F.sum("prof").alias("prof"), F.count("*").alias("orders")))
     return r.select(
         money("rev").alias("total_revenue"), money("prof").alias("total_profit"),
         ratio("prof", "rev", 3, 1, 10).alias("margin"),

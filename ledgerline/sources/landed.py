@@ -30,6 +30,25 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return csv_scan_typed(spark, path.removesuffix("parquet") + "csv", LANDED[name])
 
 
+def unread_rows(spark: SparkSession, data_dir: str, name: str, known: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of a landed table's Parquet files that are not among the ``known`` ones
+    (``path, modificationTime, length``), and the list of those files.
+
+    Only names, times and sizes are looked at to tell files apart, and known files are
+    not opened.  A file that was written anew counts as another one.  A table that
+    landed as CSV is read whole, without a list."""
+    try:
+        listed = spark.read.format("binaryFile").load(table_path(data_dir, name)).select(*known.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_landed(spark, data_dir, name), None
+    new = listed.join(known, known.columns, "left_anti")
+    paths = [file.path for file in new.select("path").collect()]
+    rows = spark.read.schema(LANDED[name]).parquet(*paths) if paths else spark.createDataFrame([], LANDED[name])
+    return rows, new
+
+
 class LandedTables:
     """Landed customers, employees, products, order headers and order lines.
 
@@ -51,6 +70,12 @@ class LandedTables:
     def read(cls, spark: SparkSession, data_dir: str) -> "LandedTables":
         return cls(spark=spark, data_dir=data_dir)
 
+    def unread(self, name: str, known: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """See ``unread_rows``; a table given as a DataFrame has no files."""
+        if self._data_dir is None:
+            return self._get(name), None
+        return unread_rows(self._spark, self._data_dir, name, known)
+
     def _get(self, name: str) -> DataFrame:
         if self._frames[name] is None and self._data_dir is not None:
             self._frames[name] = read_landed(self._spark, self._data_dir, name)

@@ -1,7 +1,8 @@
 """Incremental refresh: ingest newly landed files into the clean tables and
 the sales fact in runs that can stop and resume.
 
-Landing files are taken in landing order.  A run merges the rows of its
+Only Parquet files that no finished refresh has read are opened.  The landing files in
+them are taken in landing order.  A run merges the rows of its
 files into stored earliest-row tables (see ``KeptRows``), rebuilds the
 fact rows of the orders it touched, and only then records its files as
 done.  A run that stops before that record is repeated in full on resume;
@@ -34,6 +35,8 @@ class IncrementalRefresh:
         self.spark, self.landed, self.root = spark, landed, root.rstrip("/")
         self.kept = {name: KeptRows(spark, f"{self.root}/kept/{name}", key, LANDED[name])
                      for name, key in INCREMENTAL.items()}
+        # Per table, the rows of files not read before and the list of those files.
+        self.arrived: dict[str, tuple[DataFrame, DataFrame | None]] = {}
 
     def _read(self, path: str, schema: str) -> DataFrame:
         return read_stored(self.spark, path, schema)
@@ -41,13 +44,23 @@ class IncrementalRefresh:
     def done_files(self) -> DataFrame:
         return self._read(f"{self.root}/progress", "source_file string, run int, attempt string")
 
+    def read_files(self) -> DataFrame:
+        """The Parquet files whose landing files are all done."""
+        return self._read(f"{self.root}/files_read", "path string, modificationTime timestamp, length long, run int")
+
     def pending_files(self) -> DataFrame:
         """Landing files not yet done, with their first landing time."""
+        read = self.read_files()
+        # Landing files count as done only for the Parquet files of their time: rows that
+        # come later under the same name are new.
+        finished = read.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
+        known = read.drop("run")
+        self.arrived = {name: self.landed.unread(name, known) for name in INCREMENTAL}
         files = reduce(DataFrame.unionByName, [
-            getattr(self.landed, name).groupBy("source_file")
+            self.arrived[name][0].groupBy("source_file")
             .agg(F.min("ingested_at").alias("first_landed")) for name in INCREMENTAL])
         files = files.groupBy("source_file").agg(F.min("first_landed").alias("first_landed"))
-        return files.join(self.done_files(), "source_file", "left_anti")
+        return files.join(self.done_files().where(F.col("run") > finished), "source_file", "left_anti")
 
     def clean(self) -> CleanTables:
         return CleanTables(
@@ -86,7 +99,7 @@ class IncrementalRefresh:
         files = batch.select("source_file")
         for name, kept in self.kept.items():
             # The run's rows feed the merge and the touched orders; keep them.
-            rows = getattr(self.landed, name).join(files, "source_file", "left_semi").persist()
+            rows = self.arrived[name][0].join(files, "source_file", "left_semi").persist()
             held.append(rows)
             kept.merge(rows, run).unpersist()
             if name == "customers":
@@ -132,12 +145,17 @@ class IncrementalRefresh:
         refresh plans the remaining files again."""
         plan = self.plan_runs(files_per_run)
         slots = plan.agg(F.max("slot")).first()[0] or 0
+        # Listed before the runs, so that files arriving meanwhile stay unread.
+        listed = [files.checkpoint() for _, files in self.arrived.values() if files is not None]
         runs = 0
         for slot in range(1, slots + 1):
             if max_runs is not None and runs >= max_runs:
-                break
+                return runs
             if self.run_once(plan.where(F.col("slot") == slot)):
                 runs += 1
+        if slots and len(listed) == len(self.arrived):
+            last = self.done_files().agg(F.max("run")).first()[0]
+            reduce(DataFrame.unionByName, listed).withColumn("run", F.lit(last)).write.mode("append").parquet(f"{self.root}/files_read")
         return runs
 
     def kept_counts(self) -> DataFrame:

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from builders import clean
 from ledgerline.operators.baskets import baskets
 from ledgerline.operators.cleaning import CleanTables
 from ledgerline.operators.ranking import global_positions
@@ -127,6 +128,12 @@ def test_approx_jobs_within_stated_error(tables):
         assert abs(e - units[p]) <= 0.02 * units[p]
 
 
+def test_shares_of_units_count_lines_without_a_product(spark):
+    lines = [dict(order_item_id="L1", quantity=3), dict(order_item_id="L2", product_id=None, quantity=1)]
+    row, = approx.approx_heavy_products(clean(spark, order_headers=[dict(order_id="O1")], order_lines=lines)).collect()
+    assert (row.product_id, row.units_estimate, row.share_pct_estimate) == ("P1", 3, 75)
+
+
 def test_quantiles_within_two_percent(tables):
     vals = defaultdict(list)
     for r in order_sales(tables, customers=True).collect():

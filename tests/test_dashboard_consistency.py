@@ -65,3 +65,8 @@ def test_compact_labels_match_monthly_revenue(tables):
     for r in rows:
         assert r.month_label == f"{r.order_month[5:7]} {r.order_month[2:4]}"
         assert r.revenue_label == _compact(r.revenue)
+
+
+def test_category_matrix_is_sorted_last(tables):
+    plan = dashboard.category_matrix(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Sort ") < plan.index("Window ")

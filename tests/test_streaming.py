@@ -199,3 +199,30 @@ def test_customer_upsert_across_batches_updates_imputed_terms(spark, data_root):
     land(2)
     got = _rows(jobs.stream_customer_upsert(spark, landing, state))
     assert got == _rows(clean_customers(landed_tables(spark, f"{data_root}/odd").customers))
+
+
+def test_refresh_opens_only_new_files(spark, data_root):
+    import os
+    import shutil
+
+    tables = ["customers", "order_headers", "order_lines"]
+    staged = _split_landing(spark, f"{data_root}/sf0.001", tables, 2)
+    landing = tempfile.mkdtemp(prefix="landing-now-")
+    for name in ("employees", "products"):
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", landing)
+    job = IncrementalRefresh(spark, landed_tables(spark, landing), tempfile.mkdtemp(prefix="refresh-"))
+    for stage in range(2):
+        for t in tables:
+            os.makedirs(os.path.join(landing, f"{t}.parquet"), exist_ok=True)
+            source = os.path.join(staged, f"stage{stage}", f"{t}.parquet")
+            for f in os.listdir(source):
+                if f.endswith(".parquet"):
+                    shutil.copy(os.path.join(source, f), os.path.join(landing, f"{t}.parquet", f"s{stage}-{f}"))
+        assert job.refresh(files_per_run=5000) == 1
+        opened = [os.path.basename(path) for rows, _ in job.arrived.values() for path in rows.inputFiles()]
+        assert len(opened) == 3 and all(name.startswith(f"s{stage}-") for name in opened)
+    assert job.refresh(files_per_run=5000) == 0
+    assert not any(rows.inputFiles() for rows, _ in job.arrived.values())
+    t = clean_tables(spark, f"{data_root}/sf0.001")
+    assert _rows(job.clean().orders) == _rows(t.orders)
+    assert _rows(job.clean().order_items) == _rows(t.order_items)
