@@ -8,25 +8,24 @@ histogram of lengths, which has as many entries as a window has tokens:
    and non-negative least squares finds how often to use each.
 2. The solution is rounded down to what the histogram holds, and one more greedy
    pass over the combinations uses what rounding left.
-3. The remaining pieces are laid end to end and cut at window borders, so only the
-   last window is padded.
+3. The remaining pieces are packed greedily: the longest one opens a window, and the
+   longest that still fits follows until none does.  Only these windows are padded.
 
 A piece's place then follows from its length and its number among the pieces of
-that length.
+that length.  Pieces are numbered where they are made, so neither texts nor ids move.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.ranks import number_within
 from ledgerline.llm.token_ids import word_encoder
 from ledgerline.session import work_dir
 
@@ -34,7 +33,7 @@ from ledgerline.session import work_dir
 SECOND_LENGTHS = 48
 STEPS = 300
 
-_PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
+_PIECE = {"start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long", "task": "long", "nth": "long", "ids": "array<int>"}
 
 
 def combinations(window: int) -> np.ndarray:
@@ -62,84 +61,75 @@ def repeat_counts(combos: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     return times
 
 
-def packing_plan(histogram: np.ndarray) -> tuple[list[tuple], list[tuple]]:
+def packing_plan(histogram: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """Place pieces by length and number; ``histogram[n]`` counts pieces of length n.
 
-    Returns runs (length, first, end, sequence of the first, offset), and for the
-    rest (length, first, end, position of the first in the stream of the rest)."""
+    Returns runs (length, first, end, sequence of the first, offset): the pieces
+    ``first`` to ``end`` of a length start at ``offset`` of consecutive sequences."""
     window, left = len(histogram) - 1, histogram.astype(np.int64).copy()
     combos = combinations(window)
     times = np.floor(repeat_counts(combos, left)).astype(np.int64)
     taken, runs, sequence = np.zeros_like(left), [], 0
+
+    def place(lengths: list[int], count: int) -> None:
+        nonlocal sequence
+        offset = 0
+        for n in lengths if count else []:
+            runs.append((n, int(taken[n]), int(taken[n]) + count, sequence, offset))
+            taken[n] += count
+            left[n] -= count
+            offset += n
+        sequence += count
+
     for limit in (times, None):
         for i in np.argsort(-times, kind="stable").tolist():
             lengths = [n for n in combos[i].tolist() if n]
             most = min(int(left[n]) // lengths.count(n) for n in lengths)
-            count = most if limit is None else min(most, int(limit[i]))
-            offset = 0
-            for n in lengths if count else []:
-                runs.append((n, int(taken[n]), int(taken[n]) + count, sequence, offset))
-                taken[n] += count
-                left[n] -= count
-                offset += n
-            sequence += count
-    rest, position = [], sequence * window
-    for n in np.flatnonzero(left)[::-1].tolist():
-        rest.append((n, int(taken[n]), int(taken[n] + left[n]), position))
-        position += n * int(left[n])
-    return runs, rest
-
-
-def _document_ids(texts: list[str | None], path: str, end_id: int) -> Iterator[bytes]:
-    end = np.array([end_id], "<u4").tobytes()
-    encode = word_encoder(path).encode
-    return (encode(text or "") + end for text in texts)
-
-
-def _pieces(path: str, window: int, end_id: int):
-    """Full windows of each document, and its rest."""
+            place(lengths, most if limit is None else min(most, int(limit[i])))
+    while left.any():
+        lengths, rest, spare = [], window, left.copy()
+        while len(fitting := np.flatnonzero(spare[:rest + 1])):
+            n = int(fitting[-1])
+            lengths.append(n)
+            spare[n] -= 1
+            rest -= n
+        place(lengths, min(int(left[n]) // lengths.count(n) for n in set(lengths)))
+    return runs
+
+
+def _pieces(path: str, window: int, end_id: int, with_ids: bool):
+    """Full windows of each document, and its rest, numbered by length within the task."""
     def run(batches):
+        task, made = TaskContext.get().partitionId(), [0] * (window + 1)
+        encode, end = word_encoder(path).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows, found = [], []
-            for row, ids in enumerate(_document_ids(batch.column(2).to_pylist(), path, end_id)):
+            rows, found, documents = [], [], []
+            for row, text in enumerate(batch.column(1).to_pylist()):
+                ids = encode(text or "") + end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     length = min(window, total - start)
                     rows.append(row)
-                    found.append((start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), total))
-            yield _batch(batch, rows, found, ["start", "length", "ids_crc32", "doc_tokens"])
-    return run
-
-
-def _halves(path: str, end_id: int):
-    """Both parts of each piece that a window border cuts."""
-    def run(batches):
-        for batch in batches:
-            rows, found = [], []
-            texts, wanted = batch.column(2).to_pylist(), zip(*[batch.column(i).to_pylist() for i in range(3, 7)], strict=True)
-            for row, (ids, (start, length, at, window)) in enumerate(zip(_document_ids(texts, path, end_id), wanted, strict=True)):
-                cut = window - at % window
-                for first, size, place in ((start, cut, at), (start + cut, length - cut, at + cut)):
-                    rows.append(row)
-                    found.append((first, size, zlib.crc32(ids[4 * first:4 * (first + size)]), len(ids) // 4, place))
-            yield _batch(batch, rows, found, ["start", "length", "ids_crc32", "doc_tokens", "at"])
+                    found.append((start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), total, task, made[length]))
+                    made[length] += 1
+                documents.append(ids if with_ids else b"")
+            columns = [pa.array(c) for c in np.array(found, np.int64).reshape(-1, 6).T]
+            if with_ids:
+                ends = np.concatenate(([0], np.cumsum([piece[1] for piece in found]))).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(documents), "<i4"))))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns],
+                                             ["doc_id", *_PIECE][:len(columns) + 1])
     return run
 
 
-def _batch(batch: pa.RecordBatch, rows: list[int], found: list[tuple], names: list[str]) -> pa.RecordBatch:
-    columns = np.array(found, np.int64).reshape(-1, len(names)).T
-    at = pa.array(rows, pa.int64())
-    return pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *map(pa.array, columns)],
-                                      ["doc_id", "text_hash", *names])
-
-
-def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, window: int = 2048, end_id: int = 1) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, window: int = 2048, end_id: int = 1,
+                     with_ids: bool = False) -> DataFrame:
     """One row for each piece of a document: ``doc_id, start, length, ids_crc32,
-    doc_tokens, sequence_id, offset``.
+    doc_tokens, sequence_id, offset``, and its token ``ids`` if asked for.
 
     A document is the ids of its text and ``end_id``; a null text has ``end_id``
     alone.  Each id lies in one piece.  ``sequence_id`` names the window that holds
-    the piece from ``offset`` on; windows are full but for the last one.  Equal rows
+    the piece from ``offset`` on; what a window lacks at its end is padding.  Equal rows
     and rows that repeat an id are packed each for itself; a null id is kept.
     ``tokenizer_path`` must be readable on every executor and defaults to
     ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
@@ -147,27 +137,18 @@ def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, window:
     spark = docs.sparkSession
     work_dir(spark)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ids = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long"
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    pieces = texts.mapInArrow(_pieces(path, window, end_id), f"{ids}, {_PIECE}").checkpoint()
-    numbered = number_within(pieces, ["length"], ["doc_id", "text_hash", "start"], "number").checkpoint()
+    kinds = [f"{name} {kind}" for name, kind in _PIECE.items() if with_ids or name != "ids"]
+    pieces = docs.select("doc_id", "text").mapInArrow(
+        _pieces(path, window, end_id, with_ids), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(kinds)}").checkpoint()
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = (pieces.groupBy("length", "task").agg(F.count("*").alias("made"))
+             .select("length", "task", "made", F.coalesce(F.sum("made").over(before), F.lit(0)).alias("earlier")).checkpoint())
     histogram = np.zeros(window + 1, np.int64)
-    for length, count in numbered.groupBy("length").count().collect():
+    for length, count in tasks.groupBy("length").agg(F.sum("made")).collect():
         histogram[length] = count
-    runs, rest = packing_plan(histogram)
-    places = spark.createDataFrame([(n, a, b, s * window + o, window) for n, a, b, s, o in runs]
-                                   + [(n, a, b, p, n) for n, a, b, p in rest],
-                                   "run_length long, first long, end long, position long, step long")
-    here = (F.col("length") == F.col("run_length")) & F.col("number").between(F.col("first"), F.col("end") - 1)
-    placed = (numbered.join(places, here)
-              .withColumn("at", F.col("position") + (F.col("number") - F.col("first")) * F.col("step"))
-              .select(*pieces.columns, "at").checkpoint())
-    crosses = F.col("at") % window + F.col("length") > window
-    cut = placed.where(crosses).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "start", "length", "at")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    halves = (texts.dropDuplicates(["doc_id", "text_hash"]).join(cut, same)
-              .select("doc_id", "text_hash", "text", "start", "length", "at", F.lit(window).cast("long"))
-              .mapInArrow(_halves(path, end_id), f"{ids}, {_PIECE}, at long"))
-    return (placed.where(~crosses).union(halves)
-            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
-                    F.expr(f"at div {window}").alias("sequence_id"), (F.col("at") % window).alias("offset")))
+    places = spark.createDataFrame(packing_plan(histogram), "run_length long, first long, end long, sequence long, offset long")
+    number = F.col("earlier") + F.col("nth")
+    here = (F.col("length") == F.col("run_length")) & (number >= F.col("first")) & (number < F.col("end"))
+    return pieces.join(tasks.drop("made"), ["length", "task"]).join(places, here).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("sequence") + number - F.col("first")).alias("sequence_id"), "offset",
+        *["ids"] * with_ids)

@@ -19,6 +19,9 @@ import tiktoken
 # How this kind of vocabulary splits a text before it looks up ids.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Strings that stand for one id wherever a text holds them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 # Words whose ids a worker keeps, at about 250 bytes each.
 KEPT_WORDS = 600_000
 
@@ -44,7 +47,7 @@ class WordEncoder:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
         self._first, self._later = _Words(self._encode, ""), _Words(self._encode, " ")
         self._line_break = self._encode("\n")
 
@@ -52,7 +55,9 @@ class WordEncoder:
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of ``text``; strings of special tokens are plain text."""
+        """Little-endian 32-bit ids of ``text``."""
+        if any(token in text for token in SPECIAL_TOKENS):
+            return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         if _RUN.search(text):
             return self._encode(text)
         lines = []

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -15,7 +16,7 @@ from ledgerline.llm.contamination import contaminated_documents
 from ledgerline.llm.fingerprints import combined, document_fingerprints, likeness
 from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.packing import packed_documents, packing_plan
-from ledgerline.llm.pages import main_texts
+from ledgerline.llm.pages import PageBlocks, main_texts
 from ledgerline.llm.repeated_passages import without_repeated_passages
 from ledgerline.llm.sharding import balanced_shards, schedule
 from ledgerline.llm.shared_lines import without_shared_lines
@@ -113,34 +114,45 @@ def test_repeated_passages_keep_their_first_place(docs, rows):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
-def test_packing_places_every_id_once(docs, rows):
+def test_packing_places_every_id_once(spark, docs, rows):
     import os
 
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    pieces = packed_documents(docs, window=64).toPandas()
+    rows = [*rows, (1000, "one text<|endoftext|> the next\n", None, None)]
+    pieces = packed_documents(spark.createDataFrame(rows, SCHEMA).repartition(3), window=64, with_ids=True).toPandas()
     ids = {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for i, text, *_ in rows if i is not None}
+    assert 50256 in ids[1000]
     for i, own in pieces.dropna(subset="doc_id").groupby("doc_id"):
         copies = 2 if i == 3 else 1
         assert own.length.sum() == copies * len(ids[i]) and set(own.doc_tokens) == {len(ids[i])}
         for p in own.itertuples():
-            assert p.ids_crc32 == zlib.crc32(np.array(ids[i][p.start:p.start + p.length], "<u4").tobytes())
+            expected = ids[i][p.start:p.start + p.length]
+            assert list(p.ids) == expected and p.ids_crc32 == zlib.crc32(np.array(expected, "<u4").tobytes())
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 64
-    assert (pieces.groupby("sequence_id").length.sum() < 64).sum() <= 1
+    assert sorted(pieces.sequence_id.unique()) == list(range(pieces.sequence_id.nunique()))
+    assert pieces.sequence_id.nunique() <= 1.05 * pieces.length.sum() / 64 + 1
 
 
-def test_packing_plan_places_each_piece_once():
+@pytest.mark.parametrize("pieces", ["mixed", "long"])
+def test_packing_plan_places_each_piece_once(pieces):
     histogram = np.random.RandomState(1).randint(0, 9, 65)
-    histogram[0] = 0
-    runs, rest = packing_plan(histogram)
-    placed = np.zeros(65, int)
-    for length, first, end, *_ in sorted([*runs, *rest], key=lambda x: x[:3]):
+    histogram[:34 if pieces == "long" else 1] = 0
+    placed, filled = np.zeros(65, int), {}
+    for length, first, end, sequence, offset in sorted(packing_plan(histogram)):
         assert first == placed[length]
         placed[length] = end
+        for at in range(sequence, sequence + end - first):
+            filled.setdefault(at, []).append((offset, length))
     assert placed.tolist() == histogram.tolist()
+    for own in filled.values():
+        own.sort()
+        assert [offset for offset, _ in own] == [sum(length for _, length in own[:i]) for i in range(len(own))]
+        assert sum(length for _, length in own) <= 64
+    if pieces == "mixed":
+        assert len(filled) <= (histogram * np.arange(65)).sum() / 64 * 1.05 + 1
 
 
 def test_shards_are_even_and_keep_equal_texts_together(docs, rows):
@@ -196,6 +208,25 @@ def test_toxicity_is_learned_and_located(spark):
     assert found.score[902] < 0.5 <= found.score[903] and list(found.toxic_sentences[903]) == [50_000]
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # Made up for the test: "zork" stands for an insult, "grumm" for a word that also clean texts have.
+    rng = np.random.RandomState(4)
+    rows = []
+    for i in range(600):
+        toxic = i % 4 == 0
+        sentences = [" ".join(f"w{x}" for x in rng.randint(0, 300, 8)) for _ in range(6)]
+        sentences[0] += " zorkaa" * toxic
+        sentences[1] += " grumm" * (rng.rand() < (0.5 if toxic else 0.08))
+        rows.append((i, ". ".join(sentences), int(toxic)))
+    clean = ". ".join(text for i, text, toxic in rows if not toxic)
+    docs = spark.createDataFrame([*rows, (1000, ". ".join([clean] * 20), None), (1001, ". ".join([clean] * 20 + ["w1 zorkaa"]), None)],
+                                 "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.select("doc_id", "text"), docs.where("toxic is not null").select("doc_id", "toxic"))
+    found = {x.doc_id: x.score for x in toxicity_scores(docs, model).collect()}
+    assert found[1000] < 0.5 <= found[1001]
+    assert all((found[i] >= 0.5) == bool(toxic) for i, _, toxic in rows)
+
+
 def test_contamination_finds_exact_and_edited_items(spark):
     rng = np.random.RandomState(5)
     items = [" ".join(f"q{x}" for x in rng.randint(0, 5000, 30)) for _ in range(4)]
@@ -268,3 +299,23 @@ def test_empty_tables(spark, empty):
                   balanced_shards(empty, 4), document_fingerprints(empty), contaminated_documents(empty, benchmark), main_texts(pages),
                   toxicity_scores(empty, fit_toxicity(empty, labels))):
         assert found.count() == 0
+
+
+@pytest.mark.parametrize("wrapper", ['<div class="elementor-widget">{}</div>', '<div class="site has-sidebar">{}<div class="sidebar">Read more</div></div>',
+                                     '<div class="search results">{}</div>', '<form id="page"><nav>Menu</nav>{}<div class="comments"><article>Nice</article></div></form>'])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_an_article_survives_its_wrapper(wrapper, element):
+    text = "A sentence of the article. " * 20
+    page = wrapper.format(f"<{element}><h1>Title</h1><p>{text}</p></{element}>")
+    blocks = PageBlocks(f'<div class="nav"><a href="/">Home</a></div>{page}<footer>Made up for the test</footer>').blocks
+    assert [block.text for block in blocks] == ["Title", text.strip()]
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    def seconds(depth):
+        start = time.perf_counter()
+        assert [b.text for b in PageBlocks("<div><b>" * depth + "deep" + "</i></p>" * depth).blocks] == ["deep"]
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 25 * seconds(4_000) + 1
