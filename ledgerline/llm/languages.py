@@ -95,14 +95,15 @@ def _padded(text: str = "text"):
 
 
 def fit_languages(labelled: DataFrame, documents: int = 40_000, grams: int = 40_000) -> LanguageFilter:
-    """Learn the languages of ``labelled`` (``lang, text``).
+    """Learn the languages of ``labelled`` (``doc_id, lang, text``).
 
-    The filter is learned from at most so many ``documents``, drawn by a hash of their
-    texts, and holds the ``grams`` most common n-grams of each language.  Rows without
+    The filter is learned from about so many ``documents`` at most, drawn by a hash of
+    the row, and holds the ``grams`` most common n-grams of each language.  Rows without
     a language or text are left out."""
     work_dir(labelled.sparkSession)
-    drawn = (labelled.where("lang is not null and text is not null").select("lang", "text")
-             .orderBy(F.xxhash64("text"), "lang").limit(documents).checkpoint())
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    share = min(1.0, documents / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)).checkpoint()
     sizes = drawn.groupBy(F.col("lang").alias("language")).agg(F.count("*").alias("size"))
     languages = sorted(row.language for row in sizes.collect())
     share = (drawn.repartition(F.xxhash64("text")).select("lang", _padded())

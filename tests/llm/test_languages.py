@@ -46,7 +46,7 @@ def test_a_very_long_text_counts_as_a_whole(spark, model):
 
 
 def test_no_documents_to_learn_from(spark):
-    nothing = fit_languages(spark.createDataFrame([], "lang string, text string"))
+    nothing = fit_languages(spark.createDataFrame([], "doc_id long, lang string, text string"))
     assert predict(spark, nothing, [(1, "the house", None)]) == [(1, "und", 0)]
 
 
