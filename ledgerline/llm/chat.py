@@ -58,19 +58,21 @@ def final_messages(events: DataFrame) -> DataFrame:
     ``regenerate`` clears it.  ``position`` is the sequence of the message's first event
     and ``role`` its last role that is not null.
 
-    An event delivered twice counts once; different events of one sequence number go
-    by kind, then text.  A null text is empty, a null conversation or message id is an
+    An event delivered twice counts once.  Of different events with one sequence number
+    ``open`` comes first, the others go by kind, then text; events without a number come
+    before all others.  A null text is empty, a null conversation or message id is an
     id of its own, and kinds other than these change nothing."""
     work_dir(events.sparkSession)
     replaces = F.col("kind").isin("open", "edit", "regenerate")
     adds = F.when(F.col("kind").isin("open", "delta", "edit"), F.coalesce("text", F.lit(""))).otherwise("")
-    event = F.struct("sequence", "kind", adds.alias("text"))
+    later = F.coalesce(F.col("kind") != "open", F.lit(True)).alias("later")
+    event = F.struct("sequence", later, "kind", adds.alias("text"))
     log = events.select("conv_id", "message_id", "sequence", "kind", "role", "text").distinct()
     folded = log.groupBy("conv_id", "message_id").agg(
         F.min("sequence").alias("position"), F.array_sort(F.collect_list(event)).alias("events"),
-        F.max(F.when(replaces, F.struct("sequence", "kind"))).alias("since"),
+        F.max(F.when(replaces, F.struct("sequence", later, "kind"))).alias("since"),
         F.max(F.when(F.col("role").isNotNull(), F.struct("sequence", "role")))["role"].alias("role"))
-    last = F.expr("filter(events, e -> since is null or struct(e.sequence, e.kind) >= since)")
+    last = F.expr("filter(events, e -> since is null or struct(e.sequence, e.later, e.kind) >= since)")
     return folded.select("conv_id", "message_id", "position", F.coalesce("role", F.lit("")).alias("role"),
                          F.array_join(F.transform(last, lambda e: e["text"]), "").alias("text"))
 
