@@ -3,8 +3,8 @@
 Only whole documents are labelled, so a document is a bag of sentences that is
 toxic if any sentence is (multiple-instance learning).  A sentence's probability is
 logistic in the terms it has; a document's is the noisy-or of its sentences, where
-all sentences without a term count as one, so that length alone is no sign.  Both
-are trained together from the document labels, which is what places the blame on
+all sentences without a term count as one, and what as many clean sentences may well add
+is taken off again, so that length alone is no sign.  Both are trained together from the document labels, which is what places the blame on
 single sentences.  Terms are words and word beginnings of four to six bytes, which
 stand for the inflected forms of a stem.
 """
@@ -36,6 +36,7 @@ class ToxicityModel(NamedTuple):
     terms: np.ndarray     # sorted term hashes
     weights: np.ndarray
     bias: float           # log-odds of all sentences without any term together
+    background: tuple[float, float]  # mean and variance of what a clean document's sentence adds to -log(1 - score)
 
 
 def _terms(table: WordTable) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -128,7 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     training = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").checkpoint()
     total, toxic = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == total:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log((toxic + 0.5) / (total - toxic + 0.5))))
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log((toxic + 0.5) / (total - toxic + 0.5))), (0.0, 0.0))
     rate, held = toxic / total, F.col("n")
     deviation = (F.col("t") - held * rate) / F.sqrt(held * rate * (1 - rate))
     chosen = (training.mapInArrow(_distinct_terms, "term long, toxic long").groupBy("term")
@@ -164,7 +165,10 @@ def _fit(terms: np.ndarray, bags) -> ToxicityModel:
         second = 0.99 * second + 0.01 * slope ** 2
         change = RATE * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights + change[:-1], bias + change[-1]
-    return ToxicityModel(terms, weights, float(bias))
+    logit = bias + np.bincount(instance, weights[term], len(owner))
+    clean, sentences = np.logaddexp(0, logit)[label[owner] == 0], max(1, bags["sentences"].to_numpy()[label == 0].sum())
+    mean = float(clean.sum() / sentences)
+    return ToxicityModel(terms, weights, float(bias), (mean, float((clean ** 2).sum() / sentences - mean ** 2)))
 
 
 def _scores(model: ToxicityModel):
@@ -176,7 +180,10 @@ def _scores(model: ToxicityModel):
                 pairs, instance = np.unique(np.stack([rows[word], sentence[word]]), axis=1, return_inverse=True)
                 logit = model.bias + np.bincount(instance.ravel(), model.weights[term], pairs.shape[1])
                 silent = counts > np.bincount(pairs[0], minlength=len(counts))
-                none = np.bincount(pairs[0], -np.logaddexp(0, logit), len(counts)) - silent * np.logaddexp(0, model.bias)
+                heard = np.bincount(pairs[0], np.logaddexp(0, logit), len(counts))
+                # The mean and one standard deviation of a clean text of this length.
+                usual = counts * model.background[0] + np.sqrt(counts * model.background[1])
+                none = -np.maximum(0, heard - usual) - silent * np.logaddexp(0, model.bias)
                 bad = logit >= 0
                 ends = np.searchsorted(pairs[0][bad], np.arange(len(counts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
