@@ -32,6 +32,8 @@ from ledgerline.session import work_dir
 # Second lengths tried with each first length; the third follows.
 SECOND_LENGTHS = 48
 STEPS = 300
+# Counts per task and length are sent to every executor up to this number; beyond, pieces are joined by shuffle.
+BROADCAST_COUNTS = 1_000_000
 
 _PIECE = {"start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long", "task": "long", "nth": "long", "ids": "array<int>"}
 
@@ -149,6 +151,10 @@ def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, window:
     places = spark.createDataFrame(packing_plan(histogram), "run_length long, first long, end long, sequence long, offset long")
     number = F.col("earlier") + F.col("nth")
     here = (F.col("length") == F.col("run_length")) & (number >= F.col("first")) & (number < F.col("end"))
-    return pieces.join(tasks.drop("made"), ["length", "task"]).join(places, here).select(
+    earlier = tasks.drop("made")
+    if tasks.count() <= BROADCAST_COUNTS:
+        earlier = F.broadcast(earlier)
+    # The plan has a few runs for each length of a window, whatever the number of pieces.
+    return pieces.join(earlier, ["length", "task"]).join(F.broadcast(places), here).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("sequence") + number - F.col("first")).alias("sequence_id"), "offset",
         *["ids"] * with_ids)
