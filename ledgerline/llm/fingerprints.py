@@ -5,22 +5,20 @@ its paragraphs' vectors, each entry modulo a power of two.  The order of paragra
 does not matter, and a paragraph is added to or taken from a fingerprint without
 the rest of the text (``combined``).
 
-A vector has two parts.  Two entries modulo 2**32 identify the paragraph as a whole.
-Sixty-four entries modulo 2**16 add +1 or -1 for each pair of neighbouring words, by
-the pair's hash: the difference of two documents is then about as long as the number
-of word pairs they do not share, which ``likeness`` reads off.
+A vector has 66 entries modulo 2**32.  The first two identify the paragraph as a whole.
+The others add +1 or -1 for each pair of neighbouring words, by the pair's hash: the
+difference of two documents is then about as long as the number of word pairs they do
+not share, which ``likeness`` reads off.  No text that fits into a row has enough words
+to take these entries past their range.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hexadecimal digits of the two kinds of entries, and where the second kind begins.
-_WIDE, _NARROW, _SIGNS = 8, 4, 64
-_HEAD = 2 * _WIDE
+ENTRIES = 66
+DIGITS = 8  # hexadecimal digits of an entry
 
 
 def document_fingerprints(docs: DataFrame) -> DataFrame:
@@ -46,43 +44,33 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
         *[F.sum(F.shiftrightunsigned("_h", j).bitwiseAND(both)).alias(f"_s{j}") for j in range(32)])
 
     halves = [half for j in range(32) for half in (F.col(f"_s{j}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"_s{j}", 32))]
-    signs = F.array(*[((2 * half - F.col("_n") + (1 << 15)).bitwiseAND(F.lit(0xFFFF)) - (1 << 15)).cast("int") for half in halves])
-    entries = sums.select("_others", "_low", "_high", signs.alias("signs"))
+    signs = F.array(*[(2 * half - F.col("_n")).cast("int") for half in halves])
+    entries = sums.select("_others", F.array("_low", "_high").alias("_whole"), signs.alias("signs"))
+    text = _digits(F.concat("_whole", F.col("signs").cast("array<bigint>")))
+    return entries.select(*[F.col("_others")[c].alias(c) for c in others], text.alias("fingerprint"), "signs")
 
-    def digits(parts: list[Column], width: int) -> Column:
-        """Up to 64 bits of entries, the first ones highest."""
-        packed = reduce(lambda x, y: F.shiftleft(x, 4 * width).bitwiseOR(y), [x.bitwiseAND(F.lit((1 << 4 * width) - 1)) for x in parts])
-        return F.lpad(F.hex(packed), F.lit(16), F.lit("0"))
 
-    text = F.concat(digits([F.col("_low"), F.col("_high")], _WIDE),
-                    *[digits([F.col("signs")[i + k].cast("long") for k in range(4)], _NARROW) for i in range(0, _SIGNS, 4)])
-    return entries.select(*[F.col("_others")[c].alias(c) for c in others], text.alias("fingerprint"), "signs")
+def _digits(entries: Column) -> Column:
+    """Entries modulo 2**32 as one hexadecimal string."""
+    return F.array_join(F.transform(entries, lambda x: F.lpad(F.hex(F.pmod(x, F.lit(1 << 4 * DIGITS))), F.lit(DIGITS), F.lit("0"))), "")
 
 
-def _entries(fingerprint: Column, start: int, width: int, count: int) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)),
-                       lambda i: F.conv(F.substring(fingerprint, start + 1 + i * width, F.lit(width)), 16, 10).cast("long"))
+def _entries(fingerprint: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(ENTRIES - 1)),
+                       lambda i: F.conv(F.substring(fingerprint, 1 + i * DIGITS, F.lit(DIGITS)), 16, 10).cast("long"))
 
 
 def combined(a: Column, b: Column, remove: bool = False) -> Column:
     """The fingerprint of the paragraphs of ``a`` and ``b`` together, or of ``a``
     without those of ``b``."""
-    def digits(width: int):
-        return lambda x: F.lpad(F.hex(x), F.lit(width), F.lit("0"))
-
-    parts = []
-    for start, width, count in ((0, _WIDE, 2), (_HEAD, _NARROW, _SIGNS)):
-        total = F.zip_with(_entries(a, start, width, count), _entries(b, start, width, count),
-                           lambda x, y: F.pmod(x - y if remove else x + y, F.lit(1 << 4 * width)))
-        parts.append(F.array_join(F.transform(total, digits(width)), ""))
-    return F.concat(*parts)
+    return _digits(F.zip_with(_entries(a), _entries(b), lambda x, y: x - y if remove else x + y))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of word pairs that two documents have in common, 0 to 1, from their
     ``signs`` (the cosine of the two); 1 for equal ones."""
     def product(x: Column, y: Column) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("long") * q), F.lit(0).cast("long"), lambda total, p: total + p)
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q), F.lit(0.0), lambda total, p: total + p)
 
-    size = F.sqrt(product(a, a).cast("double") * product(b, b))
+    size = F.sqrt(product(a, a) * product(b, b))
     return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(F.try_divide(product(a, b), size), F.lit(0.0)))))

@@ -187,6 +187,23 @@ def test_likeness_follows_the_edit(spark):
     assert same == 1 and 0.55 < edited < 0.95 and other < 0.4
 
 
+def test_likeness_of_long_repetitive_texts(spark):
+    counts = [30_000, 65_000, 65_600, 140_000]
+    found = document_fingerprints(spark.createDataFrame([(i, "word " * n) for i, n in enumerate(counts)], "i int, text string"))
+    signs = found.groupBy().pivot("i", [0, 1, 2, 3]).agg(F.any_value("signs", True))
+    assert all(x > 0.999 for x in signs.select(*[likeness(F.col("1"), F.col(c)) for c in "0123"]).first())
+    assert found.select("fingerprint").distinct().count() == len(counts)
+
+
+def test_fingerprints_match_plain_sums(spark, rows):
+    """Adding up the fingerprints of single lines gives that of the text, whatever their number."""
+    lines = [text for _, text, *_ in rows if text][:12]
+    found = document_fingerprints(spark.createDataFrame([(i, x) for i, x in enumerate([*lines, "\n".join(lines)])], "i int, text string"))
+    *single, whole = [r.fingerprint for r in found.orderBy("i").collect()]
+    total = [sum(int(f[i:i + 8], 16) for f in single) % 2**32 for i in range(0, len(whole), 8)]
+    assert whole == "".join(f"{x:08X}" for x in total)
+
+
 def test_toxicity_is_learned_and_located(spark):
     # Made up for the test: "zork" stands for an insult, in several forms.
     rng = np.random.RandomState(3)
