@@ -1,26 +1,8 @@
-"""Per-order streaming state for running monthly revenue.
-
-``applyInPandasWithState`` keys the merged header and line stream by order
-id.  The state of an order holds the landing key and (month, live) of its
-earliest header row and, per line id, the landing key and total of its
-earliest row.  For each micro-batch the function emits only the change in
-the order's contribution to its month: revenue, priced lines and whether
-the order counts.  Summing the emitted changes per month gives the monthly
-totals at any point, and a micro-batch costs work in proportion to the
-orders it touches.
-"""
+"""Landing order as text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
 import pandas as pd
-from pyspark.sql.streaming.state import GroupState
-
-STATE_SCHEMA = ("h_key array<string>, month string, live boolean, items array<string>, "
-                "item_keys array<array<string>>, totals array<decimal(12,2)>")
-DELTA_SCHEMA = "order_month string, revenue decimal(38,2), priced bigint, orders bigint"
 
 
 def landing_key(ingested_at, source_file, line_no) -> tuple[str, str, str]:
@@ -29,41 +11,3 @@ def landing_key(ingested_at, source_file, line_no) -> tuple[str, str, str]:
     microseconds and a zero-padded line number."""
     ts = pd.Timestamp(ingested_at).strftime("%Y-%m-%d %H:%M:%S.%f")
     return ts, str(source_file), f"{int(line_no):012d}"
-
-
-def _contribution(month, live, totals):
-    if month is None or not live or not totals:
-        return None
-    priced = [t for t in totals if t is not None]
-    return month, sum(priced, Decimal(0)), len(priced)
-
-
-def order_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState
-                 ) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        h_key, month, live, items, item_keys, totals = state.get
-        h_key = tuple(h_key) if h_key else None
-        lines = {i: (tuple(k), t) for i, k, t in zip(items or [], item_keys or [], totals or [])}
-    else:
-        h_key, month, live, lines = None, None, None, {}
-    old = _contribution(month, live, [t for _, t in lines.values()])
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            k = landing_key(row.ingested_at, row.source_file, row.line_no)
-            if row.kind == "h":
-                if h_key is None or k < h_key:
-                    h_key, month, live = k, row.order_month, bool(row.live)
-            else:
-                current = lines.get(row.order_item_id)
-                if current is None or k < current[0]:
-                    lines[row.order_item_id] = (k, row.line_total)
-    new = _contribution(month, live, [t for _, t in lines.values()])
-    state.update((list(h_key) if h_key else None, month, live, list(lines),
-                  [list(v[0]) for v in lines.values()], [v[1] for v in lines.values()]))
-    out = []
-    if old != new:
-        if old is not None:
-            out.append((old[0], -old[1], -old[2], -1))
-        if new is not None:
-            out.append((new[0], new[1], new[2], 1))
-    yield pd.DataFrame(out, columns=["order_month", "revenue", "priced", "orders"])

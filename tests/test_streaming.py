@@ -175,6 +175,22 @@ def test_monthly_stream_follows_the_earliest_header_whatever_arrives_first(spark
     assert [(r.order_month, str(r.revenue), r.orders) for r in rows] == [("2024-03", "10.00", 1)]
 
 
+def test_monthly_stream_counts_a_line_once_when_it_lands_again_for_another_order(spark, tmp_path):
+    from datetime import datetime
+
+    from ledgerline.schemas import LANDED
+    from builders import rows_for
+
+    # Made-up rows: line L1 lands for O1 and, a week later, for O2.
+    rows = {"order_headers": [dict(order_id="O1", order_date="2024-03-01"), dict(order_id="O2", order_date="2024-04-01")],
+            "order_lines": [dict(order_item_id="L1", order_id=order, unit_price=10.0, ingested_at=datetime(2024, 5, day))
+                            for order, day in (("O1", 1), ("O2", 8))]}
+    for table, landed in rows.items():
+        spark.createDataFrame(rows_for(table, landed), LANDED[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    months = jobs.stream_monthly_revenue(spark, str(tmp_path), tempfile.mkdtemp(prefix="stream-")).collect()
+    assert [(r.order_month, str(r.revenue), r.orders) for r in months] == [("2024-03", "10.00", 1)]
+
+
 def test_customer_upsert_across_batches_updates_imputed_terms(spark, data_root):
     import os
     import shutil
