@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,8 @@ from ledgerline.plans.common import on_clean_tables
 
 # A table of product pairs up to this size is sent to every executor; a larger one is joined by shuffle.
 BROADCAST_PAIRS = 1_000_000
+# With up to this many products, each task scores its customers with one table of all similarities.
+MATRIX_PRODUCTS = 1_000
 
 
 def similar_products(bought: DataFrame) -> DataFrame:
@@ -33,6 +39,39 @@ def similar_products(bought: DataFrame) -> DataFrame:
             .union(buyers.select("item", "item", zero, yes)))
 
 
+def best_from_matrix(bought: DataFrame, similar: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best products per customer, with one row per customer instead of one
+    per customer and pair of products.
+
+    Similarities are whole numbers here, in two halves of up to nine digits, so that
+    their sums are exact.  The table of similarities is bounded by ``MATRIX_PRODUCTS``."""
+    found = similar.select("product_id", "other_id", (F.col("similarity") * F.lit(Decimal(10**17))).cast("long").alias("s")).toPandas()
+    products = pd.Index(sorted(found["product_id"].unique()))
+    high, low = np.zeros((2, len(products), len(products)))
+    at = products.get_indexer(found["product_id"]), products.get_indexer(found["other_id"])
+    high[at], low[at] = found["s"] // 10**9, found["s"] % 10**9
+    shared = bought.sparkSession.sparkContext.broadcast((products, high, low))
+
+    def suggest(batches):
+        products, high, low = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start:start + 1000]
+                has = np.zeros((len(part), len(products)))
+                has[np.repeat(np.arange(len(part)), part["items"].map(len)), products.get_indexer(np.concatenate(part["items"].tolist()))] = 1
+                # In millionths, halves rounded up.
+                score = ((has @ high).astype("int64") + (has @ low).astype("int64") // 10**9 + 50) // 100
+                score[has > 0] = 0
+                best = np.argsort(-score, axis=1, kind="stable")[:, :k]
+                top = np.take_along_axis(score, best, axis=1)
+                row, rank = np.nonzero(top)
+                yield pd.DataFrame({"customer_id": part["customer_id"].to_numpy()[row], "rank": (rank + 1).astype("int32"),
+                                    "product_id": products.to_numpy()[best[row, rank]], "score": top[row, rank] / 1e6})
+
+    return (bought.groupBy("customer_id").agg(F.collect_set("product_id").alias("items"))
+            .mapInPandas(suggest, "customer_id string, rank int, product_id string, score double"))
+
+
 def product_recommendations(t: CleanTables, k: int = 5) -> DataFrame:
     """The ``k`` products not yet bought that fit best what each customer has bought.
 
@@ -45,6 +84,8 @@ def product_recommendations(t: CleanTables, k: int = 5) -> DataFrame:
     bought = (live_lines(t, products=True).where(F.col("customer_id").isNotNull())
               .select("customer_id", "product_id").distinct())
     similar = similar_products(bought).checkpoint()
+    if similar.where("own").count() <= MATRIX_PRODUCTS:
+        return best_from_matrix(bought, similar, k)
     if similar.count() <= BROADCAST_PAIRS:
         similar = F.broadcast(similar)
     # Dealt out by customer once: sums and ranks below need no further shuffle.
