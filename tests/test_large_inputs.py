@@ -2,6 +2,7 @@
 
 from ledgerline.plans import recommendations
 from ledgerline.plans.common import clean_tables
+from ledgerline.sources import files
 
 
 def test_recommendations_do_not_depend_on_the_size_of_the_catalogue(spark, data_root, monkeypatch):
@@ -9,3 +10,10 @@ def test_recommendations_do_not_depend_on_the_size_of_the_catalogue(spark, data_
     few = recommendations.product_recommendations(t).collect()
     monkeypatch.setattr(recommendations, "MATRIX_PRODUCTS", 0)
     assert few and sorted(few) == sorted(recommendations.product_recommendations(t).collect())
+
+
+def test_large_csv_output_becomes_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CSV_RECORDS", 2)
+    files.csv_sink(spark.range(5).coalesce(1), f"{tmp_path}/numbers")
+    assert len(list(tmp_path.glob("numbers/*.csv"))) == 3
+    assert sorted(r.id for r in files.csv_scan_inferred(spark, f"{tmp_path}/numbers").collect()) == [*range(5)]
