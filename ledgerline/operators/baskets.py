@@ -23,9 +23,9 @@ def baskets(t: CleanTables) -> DataFrame:
     product ids (bounded by the catalogue, however large the order).  An
     order whose lines all lack a product id is an empty basket and still
     counts among the baskets."""
-    lines = live_lines(t)
-    return (lines.select("order_id", "product_id").distinct()
-            .groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items")))
+    # One aggregation: a task holds each line once.
+    return (live_lines(t).groupBy("order_id")
+            .agg(F.array_sort(F.collect_set("product_id")).alias("items")))
 
 
 def frequent_sets(basket_df: DataFrame, min_support: float) -> tuple[DataFrame, F.Column]:
