@@ -1,6 +1,7 @@
 """Steps that keep the work and memory of a task small as tables grow."""
 
 from ledgerline.operators import ranking, sampling
+from ledgerline.operators.baskets import baskets
 from ledgerline.plans import recommendations
 from ledgerline.plans.common import clean_tables
 from ledgerline.sources import files
@@ -13,6 +14,12 @@ def test_recommendations_do_not_depend_on_the_size_of_the_catalogue(spark, data_
     assert few and sorted(few) == sorted(recommendations.product_recommendations(t).collect())
 
 
+def test_baskets_take_one_aggregation(spark, data_root):
+    t = clean_tables(spark, f"{data_root}/sf0.001")
+    plan = baskets(t)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
+
+
 def test_large_csv_output_becomes_several_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "CSV_RECORDS", 2)
     files.csv_sink(spark.range(5).coalesce(1), f"{tmp_path}/numbers")
