@@ -28,6 +28,28 @@ from ledgerline.streaming.kept_rows import KeptRows
 
 INCREMENTAL = {"customers": "customer_id", "order_headers": "order_id",
                "order_lines": "order_item_id"}
+# Names of landing files that one run sends to every executor (some 20 MB).
+BROADCAST_FILES = 200_000
+
+
+def lines_of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of the given orders (distinct ids; NULL stands for lines without one).
+
+    Most lines of other orders are dropped where they are read, by a bitmap of the
+    orders' hashes that is sent to every executor; the join by id then decides."""
+    # Eight bits an order let about one other line in eight pass; 2^27 bits are 16 MB.
+    width = 1 << min(27, max(15, (8 * orders.count()).bit_length()))
+    place = F.pmod(F.xxhash64("order_id"), F.lit(width))
+    bitmaps = (orders.groupBy(F.bitmap_bucket_number(place).alias("_part"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    likely = (lines.withColumn("_part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), "_part")
+              .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*lines.columns))
+    without_id = not orders.where(F.col("order_id").isNull()).isEmpty()
+    # Joined by the plain id, the lines already lie where the join to their orders needs them.
+    return (likely.join(orders.withColumn("_given", F.lit(True)), "order_id", "left")
+            .where(F.col("_given") | (F.col("order_id").isNull() & F.lit(without_id))).select(*lines.columns))
 
 
 class IncrementalRefresh:
@@ -90,18 +112,19 @@ class IncrementalRefresh:
         """Merge the landed rows of the files in ``batch`` (column
         ``source_file``), rebuild the fact rows of the orders they touch and
         record the files as done; False when ``batch`` is empty."""
-        if batch.isEmpty():
+        count = batch.count()
+        if not count:
             return False
         run = self.done_files().agg(F.coalesce(F.max("run"), F.lit(0))).first()[0] + 1
         # A stopped run leaves its attempt's rows behind; only a recorded attempt counts.
         attempt = uuid.uuid4().hex
-        touched, held = [], []
+        touched = []
         files = batch.select("source_file")
+        if count <= BROADCAST_FILES:  # then the landed rows stay where they are read
+            files = F.broadcast(files)
         for name, kept in self.kept.items():
-            # The run's rows feed the merge and the touched orders; keep them.
-            rows = self.arrived[name][0].join(files, "source_file", "left_semi").persist()
-            held.append(rows)
-            kept.merge(rows, run).unpersist()
+            rows = self.arrived[name][0].join(files, "source_file", "left_semi")
+            kept.merge(rows)
             if name == "customers":
                 touched.append(self.clean().orders.join(rows.select("customer_id"), "customer_id",
                                                         "left_semi").select("order_id"))
@@ -114,13 +137,10 @@ class IncrementalRefresh:
         t = self.clean()
         touched_tables = CleanTables(
             t.customers, t.employees, t.products,
-            t.orders.join(orders, "order_id", "left_semi"),
-            t.order_items.join(orders, t.order_items["order_id"].eqNullSafe(orders["order_id"]), "left_semi"))
+            t.orders.join(orders, "order_id", "left_semi"), lines_of_orders(t.order_items, orders))
         sales_fact(touched_tables).write.parquet(f"{self.root}/fact/run={run}/attempt={attempt}")
-        held.append(orders)
         self._record(batch, run, attempt)
-        for rows in held:
-            rows.unpersist()
+        orders.unpersist()
         return True
 
     def _record(self, batch: DataFrame, run: int, attempt: str) -> None:

@@ -242,3 +242,34 @@ def test_refresh_opens_only_new_files(spark, data_root):
     t = clean_tables(spark, f"{data_root}/sf0.001")
     assert _rows(job.clean().orders) == _rows(t.orders)
     assert _rows(job.clean().order_items) == _rows(t.order_items)
+
+
+def test_merges_shuffle_landed_rows_once(spark, data_root, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from ledgerline.schemas import LANDED
+    from ledgerline.streaming.kept_rows import KeptRows
+
+    plans = []
+    insert = DataFrameWriter.insertInto
+    monkeypatch.setattr(DataFrameWriter, "insertInto", lambda self, *a: plans.append(
+        self._df._jdf.queryExecution().executedPlan().toString()) or insert(self, *a))
+    lines = landed_tables(spark, f"{data_root}/sf0.001").order_lines
+    kept = KeptRows(spark, tempfile.mkdtemp(prefix="kept-"), "order_item_id", LANDED["order_lines"])
+    for _ in range(2):
+        kept.merge(lines)
+        assert plans[-1].count("Exchange hashpartitioning") == 1
+        assert spark.table(kept.table).count() == lines.select("order_item_id").distinct().count()
+
+
+def test_lines_of_orders_finds_all_lines_and_no_others(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.streaming.refresh import lines_of_orders
+
+    # Made-up ids: five lines an order, and lines without an order.
+    lines = spark.range(20_000).select("id", F.when(F.col("id") % 100 > 0, (F.col("id") / 5).cast("int").cast("string")).alias("order_id"))
+    some = spark.range(0, 4_000, 3).select(F.col("id").cast("string").alias("order_id"))
+    for orders in (some, some.union(spark.sql("SELECT CAST(NULL AS STRING)")), some.limit(0)):
+        want = lines.join(orders, lines["order_id"].eqNullSafe(orders["order_id"]), "left_semi")
+        assert _rows(lines_of_orders(lines, orders)) == _rows(want)
