@@ -122,12 +122,22 @@ def validation_checks(t: CleanTables) -> DataFrame:
     return checks.withColumn("blocking", F.col("check_name") != "foreign_key")
 
 
-def stage_clean_tables(spark: SparkSession, t: CleanTables, purpose: str) -> CleanTables:
+def staged_name(root: str, key: str) -> str:
+    """The catalog name of a clean table staged by order in the run folder ``root``."""
+    return f"staged_{key}_{root.rsplit('-', 1)[1]}"
+
+
+def stage_clean_tables(spark: SparkSession, t: CleanTables, purpose: str, by_order: bool = False
+                       ) -> tuple[CleanTables, str]:
     """Write the five clean tables once, typed and by column name, to a new
     run folder and return them read back from the files.  Later steps read
     the staged files instead of re-running the cleaning, and the staged
-    files are what a load publishes."""
+    files are what a load publishes.
+
+    With ``by_order`` orders and lines are stored in buckets by order id, so that many
+    later joins and sums per order need no shuffle of their own."""
     root = run_folder(spark, "staging", purpose)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = {}
     for key, df in t.items():
         schema = CLEAN[key]
@@ -135,6 +145,12 @@ def stage_clean_tables(spark: SparkSession, t: CleanTables, purpose: str) -> Cle
             (F.col(f.name) if f.name in df.columns
              else F.lit(0 if f.name == "credit_terms_days" else None)).cast(f.dataType).alias(f.name)
             for f in schema.fields])
+        if by_order and "order_id" in schema.names:
+            table = staged_name(root, key)
+            (typed.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id")
+             .option("path", f"{root}/{key}").saveAsTable(table))
+            staged[key] = spark.table(table)
+            continue
         typed.write.mode("errorifexists").parquet(f"{root}/{key}")
         staged[key] = spark.read.schema(schema).parquet(f"{root}/{key}")
     return CleanTables(**staged), root
@@ -188,10 +204,12 @@ def export_report_datasets(spark: SparkSession, t: CleanTables, database: str =
     When all six are written, the tables of ``database`` are pointed at them, one
     for each dataset.  The clean tables are staged once, so the six datasets do not
     each repeat the cleaning."""
-    t, _ = stage_clean_tables(spark, t, "report_export")
+    t, staging = stage_clean_tables(spark, t, "report_export", by_order=True)
     root = run_folder(spark, "exports", "report_datasets")
     for name, fn in REPORT_DATASETS.items():
         fn(t).write.mode("errorifexists").parquet(f"{root}/{name}")
+    for key in ("orders", "order_items"):  # only the names: the staged files stay
+        spark.sql(f"DROP TABLE {staged_name(staging, key)}")
     create_database(spark, database)
     counts = []
     for name in REPORT_DATASETS:

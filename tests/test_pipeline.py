@@ -76,6 +76,12 @@ def test_export_counts_match_the_queries(spark, data_root):
     assert got == want
 
 
+def test_tables_staged_by_order_join_without_a_shuffle(spark, data_root):
+    t, _ = pipeline.stage_clean_tables(spark, clean_tables(spark, f"{data_root}/sf0.001"), "test", by_order=True)
+    joined = t.order_items.join(t.orders.hint("merge"), "order_id").groupBy("order_id").count()
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_json_feed_reads_back_as_the_monthly_report(spark, data_root):
     t = clean_tables(spark, f"{data_root}/sf0.001")
     feed = pipeline.monthly_json_feed(spark, t).collect()
