@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import work_dir
+from ledgerline.session import run_folder
 
 # Elements that never hold text to read.
 HIDDEN = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "button", "select", "textarea"}
@@ -222,11 +222,14 @@ def main_texts(pages: DataFrame) -> DataFrame:
     turned into single spaces and character references decoded.  A page without
     main text, or with null html, has an empty text.  Pages with a null or odd url
     make up one site.  Repeated rows are extracted each."""
-    work_dir(pages.sparkSession)
+    spark = pages.sparkSession
+    staged = run_folder(spark, "staging", "pages")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]*://([^/?#]*)", 1)), F.lit(""))
     ids = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host string"
-    # Parsing costs most, so it is done once and its result kept.
-    parsed = pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(_parsed, f"{ids}, page long, blocks {_BLOCKS}").checkpoint()
+    # Parsing costs most, so it is done once and its result kept, in files that compress the text.
+    parsed = pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(_parsed, f"{ids}, page long, blocks {_BLOCKS}")
+    parsed.write.option("compression", "zstd").parquet(staged)
+    parsed = spark.read.schema(parsed.schema).parquet(staged)
     low = (style_trees(parsed).where(F.col("importance") < LEAST_IMPORTANCE)
            .groupBy("host").agg(F.collect_list("path").alias("dropped")).checkpoint())
     if (low.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= BROADCAST_NODES:

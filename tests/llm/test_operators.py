@@ -5,6 +5,7 @@ import re
 import time
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from ledgerline.llm.repeated_passages import without_repeated_passages
 from ledgerline.llm.sharding import balanced_shards, schedule
 from ledgerline.llm.shared_lines import without_shared_lines
 from ledgerline.llm.toxicity import fit_toxicity, toxicity_scores
+from ledgerline.session import work_dir
 
 SCHEMA = "doc_id long, text string, n_lines string, score string"  # two names that results use too
 
@@ -291,6 +293,17 @@ def test_main_text_keeps_an_article_under_several_addresses(spark):
     assert found == {i: f"Title {i} Text {i}" if i in (9, 10) else "Title 0 Text 0" for i, *_ in pages}
 
 
+def test_main_text_stores_less_than_the_pages(spark):
+    def stored():
+        return sum(x.stat().st_size for x in Path(work_dir(spark)).rglob("*") if x.is_file())
+
+    rng = np.random.RandomState(3)
+    pages = [(i, "http://a.example/x", "<article><p>" + " ".join(f"paragraph{x}" for x in rng.randint(0, 300, 2000)) + "</article>") for i in range(50)]
+    before = stored()
+    assert main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).count() == 50
+    assert stored() - before < 0.2 * sum(len(html) for *_, html in pages)
+
+
 def test_chat_log_folds_into_messages(spark):
     log = [(1, "a", 1, "open", "user", None), (1, "a", 2, "delta", None, "Hel"), (1, "a", 3, "delta", None, "lo"), (1, "a", 3, "delta", None, "lo"),
            (1, "b", 4, "open", "assistant", None), (1, "b", 5, "delta", None, "draft"), (1, "b", 6, "regenerate", None, None),
