@@ -3,6 +3,8 @@
 import uuid
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -120,3 +122,15 @@ def test_a_stopped_run_leaves_the_earlier_version(spark, tmp_path, monkeypatch):
     assert _read(spark, path, CLEAN["customers"]).count() == 1
     again = publishing.publish_clean_files(spark, tables("C1", "C2", "C3"), str(tmp_path)).collect()
     assert path in {r.path for r in again} and _read(spark, path, CLEAN["customers"]).count() == 3
+
+
+def test_models_still_score_after_publishing(spark, tmp_path):
+    publishing.publish_clean_files(spark, clean(spark, **default_dims()), str(tmp_path))
+    rows = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(20).withColumn("label", F.col("id") % 2))
+    assert LogisticRegression(maxIter=2).fit(rows).transform(rows).select("probability").distinct().count() > 0
+
+
+def test_published_records_are_counted_with_line_breaks(spark, tmp_path):
+    customers = [dict(customer_id=f"C{i}", customer_name=text) for i, text in enumerate(["a\nb", "c\r\nd", 'e"\n"f', "g"])]
+    found = publishing.publish_clean_files(spark, clean(spark, **default_dims() | {"customers": customers}), str(tmp_path))
+    assert found.where("dataset = 'customers_clean'").first().row_count == 4
